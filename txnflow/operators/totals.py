@@ -18,7 +18,10 @@ from txnflow.schema import TYPED_FIELDS
 
 IN_SIDE = ("To_Bank", "To_Account", "Amount_Received")
 OUT_SIDE = ("From_Bank", "From_Account", "Amount_Paid")
-ZERO = F.lit(0).cast("decimal(25,2)")
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("decimal(25,2)")
 
 
 def keyed_sum(df: DataFrame, keys: list[str] | tuple[str, ...], value: str, alias: str) -> DataFrame:
@@ -101,8 +104,8 @@ def account_net_position(transfers: DataFrame) -> DataFrame:
     sides = both_sides(transfers).where(F.col("bank").isNotNull() & F.col("account").isNotNull())
     is_in = F.col("side") == "in"
     agg = sides.groupBy("bank", "account").agg(
-        F.coalesce(F.sum(F.when(is_in, F.col("amount"))), ZERO).alias("total_received"),
-        F.coalesce(F.sum(F.when(~is_in, F.col("amount"))), ZERO).alias("total_paid"),
+        F.coalesce(F.sum(F.when(is_in, F.col("amount"))), _zero()).alias("total_received"),
+        F.coalesce(F.sum(F.when(~is_in, F.col("amount"))), _zero()).alias("total_paid"),
     )
     return agg.withColumn("net", F.col("total_received") - F.col("total_paid"))
 
@@ -130,9 +133,9 @@ def daily_bank_totals(transfers: DataFrame) -> DataFrame:
     is_out = F.col("side") == "out"
     return sides.groupBy("day", "bank").agg(
         F.count(F.when(is_out, 1)).alias("transfers_out"),
-        F.coalesce(F.sum(F.when(is_out, F.col("amount"))), ZERO).alias("paid_out"),
+        F.coalesce(F.sum(F.when(is_out, F.col("amount"))), _zero()).alias("paid_out"),
         F.count(F.when(~is_out, 1)).alias("transfers_in"),
-        F.coalesce(F.sum(F.when(~is_out, F.col("amount"))), ZERO).alias("received_in"),
+        F.coalesce(F.sum(F.when(~is_out, F.col("amount"))), _zero()).alias("received_in"),
     )
 
 

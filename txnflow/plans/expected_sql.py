@@ -291,7 +291,7 @@ t AS (
   FROM t JOIN latest l ON l.currency = t.ccy AND l.rate_date <= t.d GROUP BY t.rid
 )
 SELECT To_Bank, To_Account,
-       CAST(round(COALESCE(SUM(amount * rate), 0), 2) AS DECIMAL(38,2)) AS total_received_eur,
+       CAST(round(COALESCE(SUM(CAST(amount AS DECIMAL(38,10)) * rate), 0), 2) AS DECIMAL(38,2)) AS total_received_eur,
        COUNT(*) FILTER (WHERE rate IS NULL) AS unconverted
 FROM t LEFT JOIN m USING (rid) GROUP BY To_Bank, To_Account
 """
@@ -311,8 +311,8 @@ s AS (
   FROM t JOIN latest l ON l.currency = t.ccy AND l.rate_date <= t.d GROUP BY t.rid
 )
 SELECT bank,
-       CAST(round(COALESCE(SUM(amount * rate) FILTER (WHERE side = 'out'), 0), 2) AS DECIMAL(38,2)) AS paid_eur,
-       CAST(round(COALESCE(SUM(amount * rate) FILTER (WHERE side = 'in'), 0), 2) AS DECIMAL(38,2)) AS received_eur,
+       CAST(round(COALESCE(SUM(CAST(amount AS DECIMAL(38,10)) * rate) FILTER (WHERE side = 'out'), 0), 2) AS DECIMAL(38,2)) AS paid_eur,
+       CAST(round(COALESCE(SUM(CAST(amount AS DECIMAL(38,10)) * rate) FILTER (WHERE side = 'in'), 0), 2) AS DECIMAL(38,2)) AS received_eur,
        COUNT(*) FILTER (WHERE rate IS NULL) AS unconverted
 FROM t LEFT JOIN m USING (rid) GROUP BY bank
 """
@@ -501,7 +501,8 @@ FROM p JOIN m ON p.batch_id IS NOT DISTINCT FROM m.batch_id
 # The warehouse after loading validated fact batches.
 LOAD_FACT_BATCHES = f"""
 WITH v AS ({VALIDATE_BATCH})
-SELECT * FROM warehouse_facts WHERE batch_id NOT IN (SELECT batch_id FROM fact_batches)
+SELECT window_start, window_end, from_bank, from_account, to_bank, to_account, count, batch_id, soundness
+FROM warehouse_facts WHERE batch_id NOT IN (SELECT batch_id FROM fact_batches)
 UNION ALL
 SELECT window_start, window_end, from_bank, from_account, to_bank, to_account, count, batch_id, soundness FROM v
 """
