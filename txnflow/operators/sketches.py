@@ -1,8 +1,13 @@
 """Estimates from mergeable sketches, plus exact heavy hitters.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna style
-quantile summary (``percentile_approx``) are built per task and merged, so
-every row counts and no group is held whole.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): it
+keeps an exact list of hashed keys while a group is small and switches to
+HLL registers when it grows, so small groups are counted exactly and large
+ones within about 1% (``lgConfigK`` 14).  Sketches are built per task and
+merged (``hll_union_agg`` merges stored ones), so every row counts and no
+group is held whole.  Quantiles use ``percentile_approx``'s mergeable
+summary.  Keys are hashed once with 64-bit xxHash, whose collisions are
+negligible at any realistic number of accounts.
 """
 
 from __future__ import annotations
@@ -13,27 +18,28 @@ from pyspark.sql import functions as F
 from txnflow.functions.time import utc_date
 from txnflow.operators.totals import both_sides
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the number of HLL registers of the distinct-count sketches.
+HLL_LG_K = 14
 # Accuracy of the quantile summaries: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_receivers(transfers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(*cols: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct value combinations of ``cols``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols), lg_k)).cast("double")
+
+
+def approx_distinct_receivers(transfers: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     rows = transfers.where(F.col("From_Bank").isNotNull() & F.col("To_Bank").isNotNull() & F.col("To_Account").isNotNull())
-    return rows.groupBy("From_Bank").agg(
-        F.approx_count_distinct(F.struct("To_Bank", "To_Account"), rsd).cast("double").alias("receivers_estimate")
-    )
+    return rows.groupBy("From_Bank").agg(distinct_estimate("To_Bank", "To_Account", lg_k=lg_k).alias("receivers_estimate"))
 
 
-def approx_daily_active_accounts(transfers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_accounts(transfers: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     timed = transfers.where(F.col("Timestamp").isNotNull())
     sides = both_sides(timed, extra=(utc_date("Timestamp").alias("day"),)).where(
         F.col("bank").isNotNull() & F.col("account").isNotNull()
     )
-    return sides.groupBy("day").agg(
-        F.approx_count_distinct(F.struct("bank", "account"), rsd).cast("double").alias("active_estimate")
-    )
+    return sides.groupBy("day").agg(distinct_estimate("bank", "account", lg_k=lg_k).alias("active_estimate"))
 
 
 def amount_quantiles_by_format(transfers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
