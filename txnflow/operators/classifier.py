@@ -10,7 +10,7 @@ a row-wise transform, so it runs on batch and streaming input alike.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ def transfer_features(typed: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5) -> Pipeline:
+def build_pipeline(seed: int = 7, num_trees: int = 30, max_depth: int = 8) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORIES],
@@ -63,8 +63,10 @@ def build_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5) -> Pip
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_vec" for c in CATEGORIES], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    forest = RandomForestClassifier(
+        labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed
+    )
+    return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
 def fit_laundering_model(typed: DataFrame, seed: int = 7) -> PipelineModel:

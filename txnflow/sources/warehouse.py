@@ -39,7 +39,10 @@ class FactWarehouse:
         self._write(facts, dynamic=True)
 
     def _write(self, facts: DataFrame, dynamic: bool) -> None:
-        out = facts.select(*FACT_COLUMNS).repartition("batch_id")
+        # Rebalance on batch_id: rows of a batch go together, but adaptive
+        # execution splits a large batch over several tasks (a backfill is
+        # one batch) and merges small ones, so files stay sized.
+        out = facts.select(*FACT_COLUMNS).hint("rebalance", "batch_id")
         writer = out.write.mode("overwrite").partitionBy("batch_id")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
