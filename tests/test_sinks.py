@@ -68,14 +68,16 @@ def test_totals_store_round_trip(spark, odd, scratch):
     assert all("e" not in x.lower() and len(x.split(".")[1]) == 2 for x in texts)
 
 
-def test_partitioned_archive(spark, odd, scratch):
+def test_partitioned_archive(spark, odd, scratch, capsys):
     arch = read_table(spark, odd, "transfer_archive", TYPED_SCHEMA)
     lake.write_by_event_date(arch, f"{scratch}/arch")
     back = lake.read_by_event_date(spark, f"{scratch}/arch")
     assert back.count() == arch.count()
     assert back.where(F.col("Timestamp").isNull()).count() == back.where(F.col("event_date").isNull()).count()
     one_day = back.where(F.col("event_date") == F.lit("2026-02-03").cast("date"))
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    capsys.readouterr()
+    one_day.explain("formatted")
+    plan = capsys.readouterr().out
     assert "PartitionFilters" in plan and "event_date" in plan
 
 
@@ -93,7 +95,10 @@ def test_warehouse_load_replaces_batches(spark, scratch):
     wh = FactWarehouse(spark, f"{scratch}/wh")
     schema = "window_start timestamp, window_end timestamp, from_bank int, from_account string, to_bank int, " \
              "to_account string, count bigint, batch_id bigint, soundness int"
-    row = lambda b, n: (None, None, 1, "a", 2, "b", n, b, 1)
+
+    def row(b, n):
+        return (None, None, 1, "a", 2, "b", n, b, 1)
+
     wh.replace_all(spark.createDataFrame([row(1, 1), row(1, 1), row(2, 5)], schema))
     batch = spark.createDataFrame([row(2, 7), row(3, 9)], schema)
     wh.load(batch)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA
-from txnflow.tables import exists
+from txnflow.tables import has_data
 
 
 class FactWarehouse:
@@ -28,7 +28,7 @@ class FactWarehouse:
         self.path = path
 
     def is_empty(self) -> bool:
-        return not exists(self.spark, self.path)
+        return not has_data(self.spark, self.path)
 
     def replace_all(self, facts: DataFrame) -> None:
         """Write the whole table, for a first load or a restore."""
@@ -63,8 +63,9 @@ class FactWarehouse:
 class JdbcFactWarehouse:
     """Fact table in a database reached over JDBC.
 
-    The delete runs over one JDBC connection from the Spark driver; the
-    append is Spark's parallel JDBC writer.  Readers may see a batch
+    The delete runs over one JDBC connection opened on the Spark driver
+    through the JVM's ``DriverManager`` (Spark's JDBC writer has no delete);
+    the append is Spark's parallel JDBC writer.  Readers may see a batch
     half-written.
     """
 

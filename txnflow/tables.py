@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,21 +84,14 @@ def local_path(path: str) -> str:
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run created itself (never an input path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds a readable ``fmt`` dataset (a missing or empty
+    folder does not)."""
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 __all__ = [
@@ -114,7 +108,6 @@ __all__ = [
     "work_dir",
     "ensure_checkpoint_dir",
     "cut_lineage",
-    "exists",
-    "delete_own",
+    "has_data",
     "local_path",
 ]
