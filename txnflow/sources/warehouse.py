@@ -13,13 +13,17 @@ the same against a database table over JDBC.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA
 from txnflow.tables import has_data
 
 
+BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
+
+
 class FactWarehouse:
     """Fact table stored as Parquet, one folder per ``batch_id``."""
 
@@ -54,10 +58,12 @@ class FactWarehouse:
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
 
     def max_batch_id(self) -> int | None:
-        """Largest stored ``batch_id``, read from partition values only."""
+        """Largest stored ``batch_id``, taken from the partition folder names
+        of the table's files (a listing; no data is read)."""
         if self.is_empty():
             return None
-        return self.read().agg(F.max("batch_id")).first()[0]
+        ids = [int(m.group(1)) for m in (BATCH_DIR.search(f) for f in self.read().inputFiles()) if m]
+        return max(ids) if ids else None
 
 
 class JdbcFactWarehouse:
