@@ -51,3 +51,25 @@ def closed_before(window_end: Column | str, latest_event: datetime | Column, del
     end = F.col(window_end) if isinstance(window_end, str) else window_end
     latest = F.lit(latest_event) if isinstance(latest_event, datetime) else latest_event
     return end <= latest - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+
+
+def hourly_bank_pair_counts(transfers: DataFrame) -> DataFrame:
+    """Transfers and money per UTC hour and ordered bank pair (null banks form groups)."""
+    grouped = (
+        transfers.where(F.col("Timestamp").isNotNull())
+        .groupBy(hour_window("Timestamp").alias("w"), "From_Bank", "To_Bank")
+        .agg(
+            F.count(F.lit(1)).alias("transfers"),
+            F.sum("Amount_Paid").alias("total_paid"),
+            F.sum("Amount_Received").alias("total_received"),
+        )
+    )
+    return grouped.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "From_Bank",
+        "To_Bank",
+        "transfers",
+        "total_paid",
+        "total_received",
+    )

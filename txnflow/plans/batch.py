@@ -269,3 +269,16 @@ def amount_quantiles_by_format(spark: SparkSession, root: str) -> DataFrame:
 def frequent_account_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Account pairs carrying at least 0.1% of all transfers."""
     return sketches.frequent_account_pairs(transfers(spark, root))
+
+
+# ---------------------------------------------------------------- further
+
+
+def hourly_bank_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bank-level hourly fact rows: transfers and money per hour and bank pair."""
+    return win.hourly_bank_pair_counts(transfers(spark, root))
+
+
+def account_first_seen_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from an account's first receipt to its first payment."""
+    return patterns.account_first_seen_lag(transfers(spark, root))

@@ -507,6 +507,33 @@ UNION ALL
 SELECT window_start, window_end, from_bank, from_account, to_bank, to_account, count, batch_id, soundness FROM v
 """
 
+# Transfers and money per UTC hour and ordered bank pair.
+HOURLY_BANK_PAIR_COUNTS = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "Timestamp"))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', "Timestamp")) + INTERVAL 1 HOUR) AS window_end,
+       From_Bank, To_Bank, COUNT(*) AS transfers,
+       CAST(SUM(Amount_Paid) AS DECIMAL(25,2)) AS total_paid,
+       CAST(SUM(Amount_Received) AS DECIMAL(25,2)) AS total_received
+FROM transfer_archive WHERE "Timestamp" IS NOT NULL
+GROUP BY 1, 2, From_Bank, To_Bank
+"""
+
+# First receipt, first payment and the minutes between them per account.
+ACCOUNT_FIRST_SEEN_LAG = """
+WITH s AS (
+  SELECT To_Bank AS bank, To_Account AS account, "Timestamp" AS r, CAST(NULL AS TIMESTAMPTZ) AS p FROM transfer_archive
+  UNION ALL
+  SELECT From_Bank, From_Account, NULL, "Timestamp" FROM transfer_archive
+), f AS (
+  SELECT bank, account, MIN(r) AS first_received, MIN(p) AS first_paid FROM s
+  WHERE bank IS NOT NULL AND account IS NOT NULL AND account <> '' AND COALESCE(r, p) IS NOT NULL
+  GROUP BY bank, account
+)
+SELECT bank, account, first_received, first_paid,
+       CAST(floor((epoch_us(first_paid) - epoch_us(first_received)) / 60000000.0) AS BIGINT) AS lag_minutes
+FROM f WHERE first_received IS NOT NULL AND first_paid IS NOT NULL
+"""
+
 
 def expected_sql() -> dict[str, str]:
     """Job name to its DuckDB statement."""
@@ -550,4 +577,6 @@ def expected_sql() -> dict[str, str]:
         "validation_report": VALIDATION_REPORT,
         "validate_batch": VALIDATE_BATCH,
         "load_fact_batches": LOAD_FACT_BATCHES,
+        "hourly_bank_pair_counts": HOURLY_BANK_PAIR_COUNTS,
+        "account_first_seen_lag": ACCOUNT_FIRST_SEEN_LAG,
     }
