@@ -2,9 +2,10 @@
 
 Features come from the transfer fields only (time of day, amounts, format,
 currencies, whether payer and payee share a bank) so that accounts never
-seen in training can be scored.  The model is a gradient-boosted tree
-ensemble from Spark ML, trained and applied as distributed jobs; scoring is
-a row-wise transform, so it runs on batch and streaming input alike.
+seen in training can be scored.  The model is a random forest from Spark
+ML: all trees grow level by level together, one pass over the data per
+level; scoring is a row-wise transform, so it runs on batch and streaming
+input alike.
 """
 
 from __future__ import annotations
