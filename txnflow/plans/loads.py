@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnflow.operators import quality, records as rec
+from txnflow.operators import quality
+from txnflow.operators import records as rec
 from txnflow.operators import totals as tot
 from txnflow.operators import windows as win
 from txnflow.operators.ordering import sort_by_event_time, with_positions
@@ -37,10 +39,12 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TRANSFER_LINES, LINE_SCHEMA)
 
 
+# Fact batches as the per-batch hook receives them: fact rows before validation.
+BATCH_SCHEMA = T.StructType([f for f in FACT_SCHEMA.fields if f.name != "soundness"])
+
+
 def fact_batches(spark: SparkSession, root: str) -> DataFrame:
-    schema = FACT_SCHEMA
-    cols = [f.name for f in schema.fields if f.name != "soundness"]
-    return read_table(spark, root, FACT_BATCHES).select(*cols)
+    return read_table(spark, root, FACT_BATCHES, BATCH_SCHEMA)
 
 
 # ---------------------------------------------------------------- records
