@@ -99,21 +99,21 @@ def account_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
 
 def bank_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
     """Paid and received per bank in euro, with the count of unconverted amounts."""
-    out = transfers.select(
-        F.lit("out").alias("side"),
-        F.col("From_Bank").alias("bank"),
-        F.col("Amount_Paid").alias("amount"),
-        F.col("Payment_Currency").alias("currency"),
-        "Timestamp",
+    pair = F.array(
+        F.struct(
+            F.lit("out").alias("side"),
+            F.col("From_Bank").alias("bank"),
+            F.col("Amount_Paid").alias("amount"),
+            F.col("Payment_Currency").alias("currency"),
+        ),
+        F.struct(
+            F.lit("in").alias("side"),
+            F.col("To_Bank").alias("bank"),
+            F.col("Amount_Received").alias("amount"),
+            F.col("Receiving_Currency").alias("currency"),
+        ),
     )
-    inn = transfers.select(
-        F.lit("in").alias("side"),
-        F.col("To_Bank").alias("bank"),
-        F.col("Amount_Received").alias("amount"),
-        F.col("Receiving_Currency").alias("currency"),
-        "Timestamp",
-    )
-    sides = out.unionByName(inn).where(F.col("bank").isNotNull() & F.col("amount").isNotNull())
+    sides = transfers.select("Timestamp", F.inline(pair)).where(F.col("bank").isNotNull() & F.col("amount").isNotNull())
     conv = with_eur(sides, rates, "amount", "currency")
     is_out = F.col("side") == "out"
     return conv.groupBy("bank").agg(

@@ -77,26 +77,28 @@ def stored_account_totals(transfers: DataFrame, direction: str) -> DataFrame:
     )
 
 
-def both_sides(transfers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def both_sides(transfers: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per side of each transfer: ``side`` (in/out), ``bank``, ``account``, ``amount``.
 
-    Two projections of one scan under a union; no shuffle.
+    Both sides come from one scan: each transfer row is turned into two
+    rows by ``inline`` over a two-element array, so columns shared by the
+    sides (such as the time in ``extra``) are read once.
     """
-    out = transfers.select(
-        F.lit("out").alias("side"),
-        F.col("From_Bank").alias("bank"),
-        F.col("From_Account").alias("account"),
-        F.col("Amount_Paid").alias("amount"),
-        *extra,
+    pair = F.array(
+        F.struct(
+            F.lit("out").alias("side"),
+            F.col("From_Bank").alias("bank"),
+            F.col("From_Account").alias("account"),
+            F.col("Amount_Paid").alias("amount"),
+        ),
+        F.struct(
+            F.lit("in").alias("side"),
+            F.col("To_Bank").alias("bank"),
+            F.col("To_Account").alias("account"),
+            F.col("Amount_Received").alias("amount"),
+        ),
     )
-    inn = transfers.select(
-        F.lit("in").alias("side"),
-        F.col("To_Bank").alias("bank"),
-        F.col("To_Account").alias("account"),
-        F.col("Amount_Received").alias("amount"),
-        *extra,
-    )
-    return out.unionByName(inn)
+    return transfers.select(*extra, F.inline(pair))
 
 
 def account_net_position(transfers: DataFrame) -> DataFrame:
