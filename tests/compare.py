@@ -77,10 +77,17 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return out
 
 
+def _spark_value(v):
+    # collect() gives timestamps as naive datetimes in the process's local zone
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return _norm(v)
+
+
 def spark_rows(sdf, columns: list[str]) -> list[tuple]:
     out = []
     for r in sdf.select(*columns).collect():
-        out.append(tuple(_norm(r[c]) for c in columns))
+        out.append(tuple(_spark_value(r[c]) for c in columns))
     return out
 
 
