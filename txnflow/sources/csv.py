@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.schema import LINE_SCHEMA, TYPED_FIELDS
 
 
-def read_transfer_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transfer_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV files by position into eleven text columns; no inference.
 
     The first line of every file is a header and is skipped, whatever it
     says.  Short lines are padded with nulls, surplus fields are dropped and
-    an empty field reads as null.  Quoted fields may span lines.
+    an empty field reads as null.  Large files are split over many tasks;
+    only when quoted fields span lines must ``multiline`` be set, which
+    reads each file in one task.
     """
     return (
         spark.read.schema(LINE_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .csv(path)
     )
 
