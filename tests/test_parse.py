@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from txnflow.functions.parse import parse_amount, parse_bank, parse_event_time, parse_label
+from txnflow.functions.parse import parse_amount, parse_bank, parse_timestamp, parse_label
 from txnflow.operators.parsing import parse_transactions
 from txnflow.schema import TYPED_FIELDS, WIRE_FIELDS
 
@@ -21,7 +21,7 @@ def test_event_time(spark):
         spark,
         ["2022/09/01 00:20", "2022/9/1 0:20", "2022/09/01 00:20:30", "2022-09-01 00:20", "2022/02/30 00:00", "", None,
          "2026/02/03 24:00", " 2022/09/01 00:20"],
-        parse_event_time,
+        parse_timestamp,
     )
     assert got[0] == dt.datetime(2022, 9, 1, 0, 20)
     assert got[1:] == [None] * 8
@@ -31,7 +31,7 @@ def test_event_time_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("2022/09/01 00:20",)], "s string")
-        epoch = df.select(F.unix_seconds(parse_event_time("s"))).first()[0]
+        epoch = df.select(F.unix_seconds(parse_timestamp("s"))).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert epoch == int(dt.datetime(2022, 9, 1, 0, 20, tzinfo=dt.timezone.utc).timestamp())

@@ -2,11 +2,11 @@
 
 from txnflow.functions.parse import (
     blank_to_null,
-    decode_message,
-    encode_message,
+    decode_json,
+    encode_json,
     parse_amount,
     parse_bank,
-    parse_event_time,
+    parse_timestamp,
     parse_label,
     type_transfer_columns,
 )
@@ -14,11 +14,11 @@ from txnflow.functions.keys import account_key, split_account_key
 
 __all__ = [
     "blank_to_null",
-    "decode_message",
-    "encode_message",
+    "decode_json",
+    "encode_json",
     "parse_amount",
     "parse_bank",
-    "parse_event_time",
+    "parse_timestamp",
     "parse_label",
     "type_transfer_columns",
     "account_key",

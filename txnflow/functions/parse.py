@@ -32,7 +32,7 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_event_time(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str) -> Column:
     """``yyyy/MM/dd HH:mm`` text as a UTC timestamp; anything else is null.
 
     The offset is appended to the text so the result does not depend on the
@@ -60,7 +60,7 @@ def parse_label(c: Column | str) -> Column:
     return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
 
 
-def decode_message(value: Column | str = "value") -> Column:
+def decode_json(value: Column | str = "value") -> Column:
     """Message bytes to a struct of the eleven wire fields (all text).
 
     Keys match exactly, unknown keys are ignored and a JSON number keeps its
@@ -73,7 +73,7 @@ def type_transfer_columns(fields: dict[str, Column]) -> list[Column]:
     """Typed columns from eleven text columns keyed by typed name."""
     f = fields
     return [
-        parse_event_time(f["Timestamp"]).alias("Timestamp"),
+        parse_timestamp(f["Timestamp"]).alias("Timestamp"),
         parse_bank(f["From_Bank"]).alias("From_Bank"),
         f["From_Account"].alias("From_Account"),
         parse_bank(f["To_Bank"]).alias("To_Bank"),
@@ -87,7 +87,7 @@ def type_transfer_columns(fields: dict[str, Column]) -> list[Column]:
     ]
 
 
-def encode_message(fields: dict[str, Column] | None = None) -> Column:
+def encode_json(fields: dict[str, Column] | None = None) -> Column:
     """Eleven text columns as one UTF-8 JSON object under the wire keys.
 
     Null fields are written as JSON null so every message carries all keys;

@@ -78,10 +78,36 @@ class MinBetween:
         return None
 
 
+def expect_not_null(column: str) -> NotNull:
+    """Rule: ``column`` has no null."""
+    return NotNull(column)
+
+
+def expect_min_between(column: str, low: float | None = None, high: float | None = None) -> MinBetween:
+    """Rule: the minimum of ``column`` lies within the inclusive bounds given."""
+    return MinBetween(column, low, high)
+
+
 # The ten fact rules: no null in any of the nine columns, and a count of at least 1.
 FACT_RULES = tuple(NotNull(c) for c in FACT_COLUMNS) + (MinBetween("count", low=1),)
 
 
+def stamp_batch(facts: DataFrame, batch_id: int) -> DataFrame:
+    """Fact rows of one micro-batch with their ``batch_id`` and ``soundness`` 1."""
+    cols = [F.col(c) for c in FACT_COLUMNS if c not in ("batch_id", "soundness")]
+    return facts.select(*cols, F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(1).alias("soundness"))
+
+
+def flag_null_rows(batch: DataFrame, columns: list[str] | tuple[str, ...] = FACT_COLUMNS) -> DataFrame:
+    """``soundness`` 0 on the rows that are null in any of ``columns``."""
+    return apply_flags(batch, tuple(NotNull(c) for c in columns))
+
+
+def flag_batch_on_min(batch: DataFrame, column: str = "count", low: float = 1) -> DataFrame:
+    """``soundness`` 0 on every row of a batch whose minimum ``column`` is below ``low``."""
+    return apply_flags(batch, (MinBetween(column, low=low),))
+
+
 def prepare_fact_batch(facts: DataFrame) -> DataFrame:
     """Fact rows as the validator takes them: empty accounts null, soundness 1.
 
@@ -162,6 +188,11 @@ __all__ = [
     "FACT_RULES",
     "FACT_KEYS",
     "prepare_fact_batch",
+    "stamp_batch",
+    "flag_null_rows",
+    "flag_batch_on_min",
+    "expect_not_null",
+    "expect_min_between",
     "validation_report",
     "apply_flags",
     "validate_batch",

@@ -18,6 +18,14 @@ from txnflow.functions.time import hour_window
 PAIR_KEYS = ("From_Bank", "From_Account", "To_Bank", "To_Account")
 
 
+def window_bounds(df: DataFrame, window_col: str = "w") -> DataFrame:
+    """Split a window struct into ``window_start`` and ``window_end`` columns, first."""
+    rest = [c for c in df.columns if c != window_col]
+    return df.select(
+        F.col(f"{window_col}.start").alias("window_start"), F.col(f"{window_col}.end").alias("window_end"), *rest
+    )
+
+
 def hourly_pair_counts(transfers: DataFrame) -> DataFrame:
     """Transfers per UTC hour and ordered account pair; null keys form groups."""
     grouped = (
@@ -25,7 +33,7 @@ def hourly_pair_counts(transfers: DataFrame) -> DataFrame:
         .groupBy(hour_window("Timestamp").alias("w"), *PAIR_KEYS)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *PAIR_KEYS, "count")
+    return window_bounds(grouped)
 
 
 def fact_rows(counts: DataFrame) -> DataFrame:
@@ -64,12 +72,4 @@ def hourly_bank_pair_counts(transfers: DataFrame) -> DataFrame:
             F.sum("Amount_Received").alias("total_received"),
         )
     )
-    return grouped.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "From_Bank",
-        "To_Bank",
-        "transfers",
-        "total_paid",
-        "total_received",
-    )
+    return window_bounds(grouped)

@@ -186,7 +186,7 @@ def backfill_facts(spark: SparkSession, root: str, out: str | None = None) -> Da
     top = wh.max_batch_id()
     bid = 0 if top is None else int(top) + 1
     facts = win.fact_rows(win.hourly_pair_counts(transfers(spark, root)))
-    stamped = facts.select(*facts.columns, F.lit(bid).cast("long").alias("batch_id"), F.lit(1).alias("soundness"))
+    stamped = quality.stamp_batch(facts, bid)
     quality.validation_report(stamped).write.mode("overwrite").parquet(f"{out}/reports")
     wh.load(quality.apply_flags(stamped))
     return wh.read().where(F.col("batch_id") == bid)
