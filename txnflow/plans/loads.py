@@ -12,7 +12,7 @@ from txnflow.operators import records as rec
 from txnflow.operators import totals as tot
 from txnflow.operators import windows as win
 from txnflow.operators.ordering import sort_by_event_time, with_positions
-from txnflow.operators.parsing import parse_transactions, type_lines
+from txnflow.operators.parsing import parse_records_once, type_lines
 from txnflow.plans.batch import transfers
 from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, TYPED_FIELDS
 from txnflow.sources import lake, totals_store
@@ -52,7 +52,7 @@ def fact_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed transfers, one per distinct topic record."""
-    return parse_transactions(dedupe_records(records(spark, root)))
+    return parse_records_once(records(spark, root))
 
 
 def dedupe_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
@@ -80,15 +80,15 @@ def quarantine_bad_messages(spark: SparkSession, root: str, out: str | None = No
 
 def ingest_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per broker hour: records, timed records, late records and the largest lag."""
-    recs = dedupe_records(records(spark, root)).withColumnRenamed("timestamp", "broker_time")
-    return rec.ingest_lag_by_hour(parse_transactions(recs, keep=("broker_time",)))
+    recs = records(spark, root).withColumnRenamed("timestamp", "broker_time")
+    return rec.ingest_lag_by_hour(parse_records_once(recs, keep=("broker_time",)))
 
 
 def watermark_drop_report(spark: SparkSession, root: str) -> DataFrame:
     """Transfers an hourly stream with a one-hour watermark drops as late,
     for the topic replayed in arrival order with hourly micro-batches."""
-    recs = dedupe_records(records(spark, root)).withColumnRenamed("timestamp", "broker_time")
-    return rec.watermark_drop_report(parse_transactions(recs, keep=("partition", "offset", "broker_time")))
+    recs = records(spark, root).withColumnRenamed("timestamp", "broker_time")
+    return rec.watermark_drop_report(parse_records_once(recs, keep=("partition", "offset", "broker_time")))
 
 
 # --------------------------------------------------------------- CSV drops
