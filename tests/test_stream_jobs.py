@@ -170,3 +170,22 @@ def test_lag_and_drops_match_python(spark, odd):
     got_drops = {(r["partition"], r["offset"]) for r in loads.watermark_drop_report(spark, odd).collect()}
     assert got_drops == dropped
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_dedupe_as_stream_equals_batch(spark, sf001, scratch):
+    from txnflow.sources.topic import dedupe_records_stream, read_records_stream
+    from txnflow.tables import table_path
+
+    stream = dedupe_records_stream(read_records_stream(spark, table_path(sf001, "transfer_messages"), spread=4))
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    want = loads.dedupe_redelivered_records(spark, sf001)
+    cols = ["topic", "partition", "offset", "timestamp", "value"]
+    assert ms(got, cols) == ms(want, cols)
