@@ -534,6 +534,55 @@ SELECT bank, account, first_received, first_paid,
 FROM f WHERE first_received IS NOT NULL AND first_paid IS NOT NULL
 """
 
+# The whole lake as one new batch after the largest stored batch id, validated.
+BACKFILL_FACTS = f"""
+WITH f AS ({HOURLY_FACT_ROWS}),
+b AS (SELECT COALESCE(MAX(batch_id) + 1, 0) AS bid FROM warehouse_facts),
+m AS (SELECT MIN(count) AS mn FROM f)
+SELECT f.window_start, f.window_end, f.from_bank, f.from_account, f.to_bank, f.to_account, f.count,
+       b.bid AS batch_id,
+       CAST(CASE WHEN f.window_start IS NULL OR f.window_end IS NULL OR f.from_bank IS NULL OR f.from_account IS NULL
+                   OR f.to_bank IS NULL OR f.to_account IS NULL OR f.count IS NULL
+                   OR m.mn IS NULL OR m.mn < 1 THEN 0 ELSE 1 END AS INTEGER) AS soundness
+FROM f CROSS JOIN b CROSS JOIN m
+"""
+
+# The lake rewritten with the UTC event date of each row.
+ARCHIVE_BY_EVENT_DATE = """
+SELECT *, CAST(timezone('UTC', "Timestamp") AS DATE) AS event_date FROM transfer_archive
+"""
+
+# The lake read back from JSON lines: every row unchanged.
+JSON_LAKE_SCAN = """
+SELECT "Timestamp", From_Bank, From_Account, To_Bank, To_Account, Amount_Received, Receiving_Currency,
+       Amount_Paid, Payment_Currency, Payment_Format, Is_Laundering
+FROM transfer_archive
+"""
+
+# CSV lines read back by position: empty fields come back null.
+CSV_SCAN = """
+SELECT NULLIF("Timestamp", '') AS "Timestamp", NULLIF(From_Bank, '') AS From_Bank,
+       NULLIF(From_Account, '') AS From_Account, NULLIF(To_Bank, '') AS To_Bank,
+       NULLIF(To_Account, '') AS To_Account, NULLIF(Amount_Received, '') AS Amount_Received,
+       NULLIF(Receiving_Currency, '') AS Receiving_Currency, NULLIF(Amount_Paid, '') AS Amount_Paid,
+       NULLIF(Payment_Currency, '') AS Payment_Currency, NULLIF(Payment_Format, '') AS Payment_Format,
+       NULLIF(Is_Laundering, '') AS Is_Laundering
+FROM transfer_lines
+"""
+
+# Per-account totals as stored text: bank+account, exact total with two places.
+STORE_ACCOUNT_TOTALS = """
+WITH s AS (
+  SELECT 'in' AS direction, To_Bank AS bank, To_Account AS account, Amount_Received AS amount FROM transfer_archive
+  UNION ALL
+  SELECT 'out', From_Bank, From_Account, Amount_Paid FROM transfer_archive
+)
+SELECT CAST(bank AS VARCHAR) || '+' || account AS account_key,
+       CAST(CAST(SUM(amount) AS DECIMAL(25,2)) AS VARCHAR) AS total, direction
+FROM s WHERE bank IS NOT NULL AND account IS NOT NULL AND amount IS NOT NULL
+GROUP BY direction, bank, account
+"""
+
 
 def expected_sql() -> dict[str, str]:
     """Job name to its DuckDB statement."""
@@ -579,4 +628,9 @@ def expected_sql() -> dict[str, str]:
         "load_fact_batches": LOAD_FACT_BATCHES,
         "hourly_bank_pair_counts": HOURLY_BANK_PAIR_COUNTS,
         "account_first_seen_lag": ACCOUNT_FIRST_SEEN_LAG,
+        "backfill_facts": BACKFILL_FACTS,
+        "archive_by_event_date": ARCHIVE_BY_EVENT_DATE,
+        "json_lake_scan": JSON_LAKE_SCAN,
+        "csv_scan": CSV_SCAN,
+        "store_account_totals": STORE_ACCOUNT_TOTALS,
     }
