@@ -31,8 +31,8 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 def daily_rates(rates: DataFrame) -> DataFrame:
     """Rates as of every calendar day from a currency's first to last rate date.
 
-    Columns: ``currency, day, eur_per_unit, last_day`` (the currency's last
-    rate date, for lookups beyond it).
+    Columns: ``currency, day, rate_date, eur_per_unit, last_day`` (the rate's
+    own date, and the currency's last rate date for lookups beyond it).
     """
     latest = latest_rates(rates).select("currency", "rate_date", "eur_per_unit")
     w = Window.partitionBy("currency").orderBy("rate_date")
@@ -47,6 +47,7 @@ def daily_rates(rates: DataFrame) -> DataFrame:
     return spans.select(
         "currency",
         F.explode(F.sequence("rate_date", until)).alias("day"),
+        "rate_date",
         "eur_per_unit",
         "last_day",
     )
@@ -121,3 +122,33 @@ def bank_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
         _round2(F.coalesce(F.sum(F.when(~is_out, F.col("eur"))), F.lit(0))).alias("received_eur"),
         F.count_if(F.col("eur").isNull()).alias("unconverted"),
     )
+
+
+def currency_rate_staleness(transfers: DataFrame, rates: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Per currency and UTC day with transfers: the rate date a conversion uses
+    and how many days back it reaches (null when no rate applies).
+
+    Both sides of every transfer with a time, a currency and an amount count.
+    Transfers are first reduced to one row per (currency, day), so the rate
+    lookup joins a table of currencies times days, not transfers.
+    """
+    pair = F.array(
+        F.struct(F.col("Payment_Currency").alias("currency"), F.col("Amount_Paid").alias("amount")),
+        F.struct(F.col("Receiving_Currency").alias("currency"), F.col("Amount_Received").alias("amount")),
+    )
+    sides = transfers.where(F.col("Timestamp").isNotNull()).select(utc_date("Timestamp").alias("day"), F.inline(pair))
+    per_day = (
+        sides.where(F.col("currency").isNotNull() & F.col("amount").isNotNull())
+        .groupBy("currency", "day")
+        .agg(F.count(F.lit(1)).alias("amounts"))
+    )
+    daily = daily_rates(rates)
+    last = _rate_lookup(daily.select(F.col("currency").alias("_c"), F.col("last_day").alias("_last")).distinct(), broadcast_rows)
+    keyed = per_day.join(last, per_day["currency"] == F.col("_c"), "left").withColumn(
+        "_d", F.least(F.col("day"), F.col("_last"))
+    ).drop("_c", "_last")
+    lookup = _rate_lookup(daily.select(F.col("currency").alias("_c"), F.col("day").alias("_k"), "rate_date"), broadcast_rows)
+    joined = keyed.join(lookup, (keyed["currency"] == F.col("_c")) & (keyed["_d"] == F.col("_k")), "left")
+    return joined.select(
+        "currency", "day", "amounts", "rate_date", F.datediff("day", "rate_date").alias("days_back")
+    )

@@ -282,3 +282,8 @@ def hourly_bank_pair_counts(spark: SparkSession, root: str) -> DataFrame:
 def account_first_seen_lag(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from an account's first receipt to its first payment."""
     return patterns.account_first_seen_lag(transfers(spark, root))
+
+
+def currency_rate_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Which rate date each currency's conversions use per day, and how stale it is."""
+    return fx.currency_rate_staleness(transfers(spark, root), rates(spark, root))

@@ -583,6 +583,26 @@ FROM s WHERE bank IS NOT NULL AND account IS NOT NULL AND amount IS NOT NULL
 GROUP BY direction, bank, account
 """
 
+# Rate date used per currency and day with transfers, and its age in days.
+CURRENCY_RATE_STALENESS = f"""
+WITH {_AS_OF_RATE},
+s AS (
+  SELECT CAST(timezone('UTC', "Timestamp") AS DATE) AS day, Payment_Currency AS currency, Amount_Paid AS amount
+  FROM transfer_archive WHERE "Timestamp" IS NOT NULL
+  UNION ALL
+  SELECT CAST(timezone('UTC', "Timestamp") AS DATE), Receiving_Currency, Amount_Received
+  FROM transfer_archive WHERE "Timestamp" IS NOT NULL
+), d AS (
+  SELECT currency, day, COUNT(*) AS amounts FROM s
+  WHERE currency IS NOT NULL AND amount IS NOT NULL GROUP BY currency, day
+), m AS (
+  SELECT d.currency, d.day, MAX(l.rate_date) AS rate_date
+  FROM d JOIN latest l ON l.currency = d.currency AND l.rate_date <= d.day GROUP BY d.currency, d.day
+)
+SELECT d.currency, d.day, d.amounts, m.rate_date, CAST(d.day - m.rate_date AS INTEGER) AS days_back
+FROM d LEFT JOIN m USING (currency, day)
+"""
+
 
 def expected_sql() -> dict[str, str]:
     """Job name to its DuckDB statement."""
@@ -633,4 +653,5 @@ def expected_sql() -> dict[str, str]:
         "json_lake_scan": JSON_LAKE_SCAN,
         "csv_scan": CSV_SCAN,
         "store_account_totals": STORE_ACCOUNT_TOTALS,
+        "currency_rate_staleness": CURRENCY_RATE_STALENESS,
     }
