@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from txnflow.tables import cut_lineage
 
 
+def _join_on(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str]) -> DataFrame:
+    """Inner join where null keys match null keys; the right key columns are dropped."""
+    cond = [left[a].eqNullSafe(right[b]) for a, b in zip(lkeys, rkeys)]
+    return left.join(right, cond).drop(*rkeys)
+
+
 def kth_smallest(values: DataFrame, keys: list[str], value: str, k: DataFrame, k_col: str = "k", out: str = "kth") -> DataFrame:
     """Per group of ``keys``: the ``k``-th smallest non-null ``value`` (1-based).
 
@@ -23,19 +29,20 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, k: DataFrame, k
     from it are skipped.  Returns ``keys`` and ``out``.
     """
     counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    counted = counted.join(k.select(*keys, F.col(k_col).alias("_k")), keys)
+    wanted = k.select(*[F.col(c).alias(f"_k_{c}") for c in keys], F.col(k_col).alias("_k"))
+    counted = _join_on(counted, wanted, keys, [f"_k_{c}" for c in keys])
     ranged = counted.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys], F.col(value).asc())
     ranged = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
     slices = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
     before = slices.select(
-        "_pid",
-        *keys,
+        F.col("_pid").alias("_bpid"),
+        *[F.col(c).alias(f"_b_{c}") for c in keys],
         F.coalesce(
             F.sum("_pc").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_before"),
     )
-    j = ranged.join(before, ["_pid", *keys])
+    j = _join_on(ranged, before, ["_pid", *keys], ["_bpid", *[f"_b_{c}" for c in keys]])
     run = F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
     ranked = j.withColumn("_cum", F.col("_before") + run)
     hit = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
