@@ -1,17 +1,19 @@
 """A laundering-risk model learned from the labelled lake.
 
-Features come from the transfer fields only (time of day, amounts, format,
-currencies, whether payer and payee share a bank) so that accounts never
-seen in training can be scored.  The model is a random forest from Spark
-ML: all trees grow level by level together, one pass over the data per
-level; scoring is a row-wise transform, so it runs on batch and streaming
+Features come from the transfer fields only (hour of day, size of the
+amounts, payment format, whether currencies or banks match) so that
+accounts never seen in training can be scored.  Hour and amount size enter
+as one-hot buckets, so a linear model can learn that night hours or large
+amounts are risky without a fixed shape.  The model is Spark ML's logistic
+regression with class weights (labels are rare): a few distributed L-BFGS
+passes to train, and a row-wise transform to score, on batch and streaming
 input alike.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -19,29 +21,26 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.time import utc_hour_of_day
 
-NUMERIC_FEATURES = (
-    "hour",
-    "log_paid",
-    "log_received",
-    "amount_gap",
-    "same_currency",
-    "same_bank",
-    "self_transfer",
-)
-CATEGORIES = ("format", "pay_ccy")
+NUMERIC_FEATURES = ("amount_gap", "same_currency", "same_bank", "self_transfer")
+BUCKETS = ("hour_bucket", "paid_bucket", "received_bucket")
 
 
 def _log_amount(c: str) -> F.Column:
     return F.coalesce(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))), F.lit(-1.0))
 
 
+def _size_bucket(c: str) -> F.Column:
+    # half-steps of log(1 + amount); 0 when the amount is missing
+    return (F.floor(_log_amount(c) * 2) + 2).cast("int")
+
+
 def transfer_features(typed: DataFrame) -> DataFrame:
-    """Add model inputs to typed transfers; missing values get sentinels."""
+    """Add model inputs to typed transfers; missing values get their own bucket."""
     return typed.select(
         "*",
-        F.coalesce(utc_hour_of_day("Timestamp").cast("double"), F.lit(-1.0)).alias("hour"),
-        _log_amount("Amount_Paid").alias("log_paid"),
-        _log_amount("Amount_Received").alias("log_received"),
+        (F.coalesce(utc_hour_of_day("Timestamp"), F.lit(-1)) + 1).cast("int").alias("hour_bucket"),
+        _size_bucket("Amount_Paid").alias("paid_bucket"),
+        _size_bucket("Amount_Received").alias("received_bucket"),
         (_log_amount("Amount_Received") - _log_amount("Amount_Paid")).alias("amount_gap"),
         F.coalesce((F.col("Payment_Currency") == F.col("Receiving_Currency")).cast("double"), F.lit(-1.0)).alias("same_currency"),
         F.coalesce((F.col("From_Bank") == F.col("To_Bank")).cast("double"), F.lit(-1.0)).alias("same_bank"),
@@ -50,32 +49,34 @@ def transfer_features(typed: DataFrame) -> DataFrame:
             F.lit(-1.0),
         ).alias("self_transfer"),
         F.coalesce(F.col("Payment_Format"), F.lit("<none>")).alias("format"),
-        F.coalesce(F.col("Payment_Currency"), F.lit("<none>")).alias("pay_ccy"),
     )
 
 
-def build_pipeline(seed: int = 7, num_trees: int = 30, max_depth: int = 8) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES]
+def build_pipeline(reg: float = 0.01) -> Pipeline:
+    indexer = StringIndexer(inputCol="format", outputCol="format_idx", handleInvalid="keep")
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORIES],
-        outputCols=[f"{c}_vec" for c in CATEGORIES],
+        inputCols=["format_idx", *BUCKETS],
+        outputCols=["format_vec", *[f"{b}_vec" for b in BUCKETS]],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=list(NUMERIC_FEATURES) + [f"{c}_vec" for c in CATEGORIES], outputCol="features", handleInvalid="keep"
-    )
-    forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed
+        inputCols=["format_vec", *[f"{b}_vec" for b in BUCKETS], *NUMERIC_FEATURES], outputCol="features", handleInvalid="keep"
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, forest])
+    model = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", regParam=reg)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def fit_laundering_model(typed: DataFrame, seed: int = 7) -> PipelineModel:
-    """Train on rows with a known label; returns the fitted pipeline."""
+def fit_laundering_model(typed: DataFrame) -> PipelineModel:
+    """Train on rows with a known label, weighting the rare positives up to
+    balance the classes; returns the fitted pipeline."""
     labelled = transfer_features(typed.where(F.col("Is_Laundering").isNotNull())).withColumn(
         "label", F.col("Is_Laundering").cast("double")
     )
-    return build_pipeline(seed).fit(labelled)
+    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
+    up = neg / pos if pos else 1.0
+    weighted = labelled.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(up)).otherwise(F.lit(1.0)))
+    return build_pipeline().fit(weighted)
 
 
 def score(model: PipelineModel, typed: DataFrame, keep: list[str]) -> DataFrame:
