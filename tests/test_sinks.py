@@ -110,3 +110,20 @@ def test_warehouse_load_replaces_batches(spark, scratch):
 
 def test_record_schema_matches_table(spark, odd):
     assert spark.read.parquet(f"{odd}/transfer_messages.parquet").schema.simpleString() == RECORD_SCHEMA.simpleString()
+
+
+def test_csv_drop_folder_as_stream(spark, odd, scratch):
+    from txnflow.sources.csv import read_transfer_csv_stream
+
+    lines = read_table(spark, odd, "transfer_lines", LINE_SCHEMA)
+    write_transfer_csv(lines, f"{scratch}/drop")
+    q = (
+        read_transfer_csv_stream(spark, f"{scratch}/drop")
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == lines.count()
