@@ -28,7 +28,8 @@ from txnflow.tables import (
     work_dir,
 )
 
-TOPIC = "financial-transaction"
+# Topic name recorded on messages written to the Parquet topic folder.
+TOPIC = "transfers"
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
