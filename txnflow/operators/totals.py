@@ -77,6 +77,23 @@ def stored_account_totals(transfers: DataFrame, direction: str) -> DataFrame:
     )
 
 
+def stored_totals_both_directions(transfers: DataFrame) -> DataFrame:
+    """Store lines for both directions from one scan and one aggregation.
+
+    Columns ``account_key``, ``total``, ``direction`` (``in`` or ``out``), as
+    :func:`stored_account_totals` gives them per direction.
+    """
+    sides = both_sides(transfers).where(
+        F.col("bank").isNotNull() & F.col("account").isNotNull() & F.col("amount").isNotNull()
+    )
+    sums = sides.groupBy("side", "bank", "account").agg(F.sum("amount").alias("s"))
+    return sums.select(
+        account_key("bank", "account").alias("account_key"),
+        F.col("s").cast("string").alias("total"),
+        F.col("side").alias("direction"),
+    )
+
+
 def both_sides(transfers: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per side of each transfer: ``side`` (in/out), ``bank``, ``account``, ``amount``.
 

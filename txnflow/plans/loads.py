@@ -24,6 +24,7 @@ from txnflow.tables import (
     TRANSFER_LINES,
     TRANSFER_MESSAGES,
     WAREHOUSE_FACTS,
+    cut_lineage,
     read_table,
     work_dir,
 )
@@ -128,9 +129,10 @@ def sort_feed_file(spark: SparkSession, root: str, out: str | None = None) -> Da
 def store_account_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace the totals store with per-account in and out totals; returns it read back."""
     out = out or work_dir(spark, "totals")
-    arch = transfers(spark, root)
+    # one scan and one aggregation for both directions, materialised once
+    lines = cut_lineage(tot.stored_totals_both_directions(transfers(spark, root)))
     for direction in totals_store.DIRECTIONS:
-        totals_store.write_totals(tot.stored_account_totals(arch, direction), out, direction)
+        totals_store.write_totals(lines.where(F.col("direction") == direction), out, direction)
     back = [totals_store.read_totals(spark, out, d) for d in totals_store.DIRECTIONS]
     return back[0].unionByName(back[1])
 
