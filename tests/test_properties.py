@@ -25,7 +25,7 @@ ROW = st.tuples(TIMES, BANKS, ACCOUNTS, BANKS, ACCOUNTS, AMOUNTS, st.sampled_fro
                 st.sampled_from(["Euro", "euro"]), st.sampled_from(["Wire", "ACH", None]), st.one_of(st.none(), st.booleans()))
 LEDGER = st.lists(ROW, min_size=1, max_size=30).map(lambda rows: rows + rows[:3])
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 TEXT = st.one_of(st.none(), st.sampled_from(["", " 10 ", "010", "n/a", "1e3", "1,000.00", "12.345", "2026/02/03 04:05",
                                              "2026/2/3 4:05", "yes", "0", "Ünï \"q\" ,x", "\\ back"]))
