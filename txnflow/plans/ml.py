@@ -15,6 +15,7 @@ from txnflow.plans.loads import lines
 from txnflow.plans.streams import _read_or_empty, record_stream
 from txnflow.schema import TYPED_FIELDS
 from txnflow.sources.topic import dedupe_records_stream
+from txnflow.streaming.jobs import state_partitions
 from txnflow.tables import work_dir
 
 
@@ -63,12 +64,13 @@ def stream_laundering_scores(spark: SparkSession, root: str, out: str | None = N
         & F.col("Amount_Received").isNotNull()
     )
     result = scored.select("partition", "offset", F.when(complete, F.col("score")).alias("score"))
-    q = (
+    writer = (
         result.writeStream.format("parquet")
         .option("path", f"{out}/scores")
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        q = writer.start()
     q.awaitTermination()
     return _read_or_empty(spark, f"{out}/scores", SCORE_SCHEMA)
