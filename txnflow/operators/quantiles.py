@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.operators.joins import broadcast_if_small
 from txnflow.tables import cut_lineage
 
 
@@ -60,5 +61,8 @@ def outlier_transfers(transfers: DataFrame, min_rows: int = 5, factor: int = 10)
     n = rows.groupBy(*acct).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
     k = n.select(*acct, F.ceil(F.col("n") / 2).cast("long").alias("k"))
     med = kth_smallest(rows.select(*acct, "Amount_Paid"), acct, "Amount_Paid", k, out="account_median")
-    joined = rows.join(med, acct)
+    # one row per judged account: materialised, then broadcast when its size
+    # allows, so a hot account's transfers are never gathered in one task
+    med = cut_lineage(med)
+    joined = rows.join(broadcast_if_small(med), acct)
     return joined.where(F.col("Amount_Paid") > F.col("account_median") * factor).select(*transfers.columns, "account_median")
