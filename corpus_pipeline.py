@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.llm import line_rules, mixing, sharding
+from txnflow.llm import decontamination, jaccard, line_rules, mixing, sharding
 from txnflow.llm.jobs import SHARDS
 from txnflow.tables import read_table, work_dir
 
@@ -18,6 +18,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return line_rules.keep_good(docs)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return jaccard.drop_near_duplicates(docs)
+
+
+def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold benchmark items."""
+    return decontamination.drop_leaks(docs, read_table(spark, root, "benchmark"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out each source's documents to its target."""
     return mixing.mix_sources(docs)
@@ -30,6 +40,8 @@ def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", drop_poor),
+    ("near duplicates", drop_copies),
+    ("benchmark leaks", drop_leaked),
     ("mixing", mix),
     ("sharding", shard),
 ]

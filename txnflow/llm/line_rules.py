@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.rows import row_key, without_keys
 from txnflow.llm.text import FOLDED, Block, blocks, covered, mixed, run_hashes, shares_value, span_hashes
+from txnflow.tables import cut_lineage
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -24,11 +26,6 @@ _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
 
-def row_key(docs: DataFrame) -> Column:
-    """A bigint for each document; only rows equal in id and text share it."""
-    return F.xxhash64(docs["doc_id"], F.lit(0), docs["text"])
-
-
 def _counts(block: Block) -> dict[str, np.ndarray]:
     words, offsets = block.word_hashes(), block.word_offsets
     rows = block.row_of_word
@@ -114,7 +111,8 @@ def boilerplate_chars(docs: DataFrame, host_column: str, min_documents: int, sha
     common = (
         lines.select("line", "host", "content").distinct().groupBy("line", "host").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
     )
-    over = common.join(sizes, "host").where(F.col("n") > share * F.col("documents")).select("line")
+    # written, so that a frequent line's rows can be split in the join
+    over = cut_lineage(common.join(sizes, "host").where(F.col("n") > share * F.col("documents")).select("line"))
     return lines.join(over, "line").select("key", "content", "line", "chars").distinct().groupBy("key").agg(F.sum("chars").alias("common_chars"))
 
 
@@ -143,5 +141,4 @@ def judge_documents(
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all columns."""
-    bad = judge_documents(docs, **limits).where(~F.col("kept")).select(F.col("key").alias("_key"))
-    return docs.join(bad, row_key(docs) == bad["_key"], "left_anti")
+    return without_keys(docs, judge_documents(docs, **limits).where(~F.col("kept")))

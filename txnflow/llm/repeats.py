@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.llm.line_rules import row_key
+from txnflow.llm.rows import row_key
 from txnflow.llm.text import Block, blocks, covered, mixed, run_hashes, shares_value
 from txnflow.tables import cut_lineage
 
@@ -104,16 +104,16 @@ def _packed_rows(window: int, mer: int) -> Callable:
     return run
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no bucket is cut."""
+def whole_buckets(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by the columns ``by``, so that no group is cut."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        ids = [batch[c].to_numpy() for c in ("minimiser", "part")]
-        new = np.flatnonzero((ids[0] != ids[0][-1]) | (ids[1] != ids[1][-1]))
+        ids = [batch[c].to_numpy() for c in by]
+        new = np.flatnonzero(np.any([x != x[-1] for x in ids], axis=0))
         cut = int(new[-1]) + 1 if len(new) else 0
-        if held and (held[-1]["minimiser"][-1], held[-1]["part"][-1]) != (batch["minimiser"][0], batch["part"][0]):
+        if held and any(held[-1][c][-1] != batch[c][0] for c in by):
             yield pa.Table.from_batches(held)
             held = []
         if cut:
@@ -126,7 +126,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _repeated_windows(window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in whole_buckets(batches, ["minimiser", "part"]):
             table = table.combine_chunks()
             where = {c: table[c].to_numpy() for c in ("minimiser", "part", "parts", "key", "start")}
             bucket = np.cumsum(np.concatenate(([0], (np.diff(where["minimiser"]) != 0) | (np.diff(where["part"]) != 0))))
@@ -179,7 +179,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, mer: int = MER, bucke
     texts = docs.select(row_key(docs).alias("key"), "text")
     runs = cut_lineage(texts.mapInArrow(_minimiser_rows(window, mer), "key long, minimiser long"))
     again = runs.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-    again = again.select("minimiser", F.ceil(F.col("n") / bucket_rows).cast("int").alias("parts"))
+    # written, so that a frequent minimiser's rows can be split in the join
+    again = cut_lineage(again.select("minimiser", F.ceil(F.col("n") / bucket_rows).cast("int").alias("parts")))
     shared = runs.join(again, "minimiser").groupBy("key").agg(F.collect_set(F.struct("minimiser", "parts")).alias("shared"))
     packed = texts.join(shared.hint("shuffle_hash"), "key").mapInArrow(
         _packed_rows(window, mer), "minimiser long, part int, parts int, key long, start long, words string"

@@ -160,7 +160,14 @@ def shares_value(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     keys = mixed(values ^ mixed(groups.astype(np.uint64) + np.uint64(1)))
     order = np.sort(keys)
     twice = order[1:][order[1:] == order[:-1]]
-    return np.isin(keys, np.unique(twice)) if len(twice) else np.zeros(len(keys), bool)
+    return found_in(keys, twice)
+
+
+def found_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is among the ``known`` ones, which are sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
