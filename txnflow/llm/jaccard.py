@@ -2,12 +2,12 @@
 
 The join works on sets of word shingles and splits the metric space twice.
 
-First, pivots are sets of one shingle, ranked so that rare shingles come
-first. A document's region is that of its first shingle. A document within the
-distance limit has so many shingles in common that one of the first few must be
-shared; the document is replicated to just those regions. Parity sketches,
-whose distance never exceeds the sets' difference, then link what may be near
-within a region, and linked documents form the regions of the second step.
+First, all shingles are dealt to parts, more parts than two linked sets can
+differ in shingles. So linked sets agree on at least one part. The content of a
+part is a pivot: the sets at distance 0 from it there form its region, and a
+document is replicated to the regions of all its parts. Parity sketches, whose
+distance never exceeds the sets' difference, then link what may be near within
+a region, and linked documents form the regions of the second step.
 
 There documents are the pivots. Each document goes to its nearest pivot's
 cell and, by the triangle inequality, to every cell that may hold a partner.
@@ -28,13 +28,11 @@ from pyspark.sql import functions as F
 from txnflow.llm.mixing import WORD
 from txnflow.llm.repeats import whole_buckets
 from txnflow.llm.rows import row_key
-from txnflow.llm.sample import summed
 from txnflow.llm.text import FOLDED, Block, blocks, mixed, run_hashes
 from txnflow.operators.components import connected_components
 from txnflow.operators.joins import broadcast_if_small
 from txnflow.tables import cut_lineage
 
-COUNTERS = 1 << 18
 #: Documents of one region that are joined in one task; larger regions are joined in parts.
 REGION_ROWS = 5_000
 #: Cells of at most this many documents are compared pair by pair.
@@ -71,8 +69,60 @@ def _parity_bits(count: np.ndarray) -> np.ndarray:
     return 64 << np.maximum(0, np.ceil(np.log2(np.maximum(count, 1) / 64)).astype(int))
 
 
-def _describe(size: int, share: Fraction, levels) -> callable:
-    """A row per document: its set's size, id and parity sketch, and its first shingles.
+def _size_classes(most: int) -> np.ndarray:
+    """Smallest sizes of the classes; each reaches half as far again as its smallest."""
+    bounds = [1]
+    while bounds[-1] <= most:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
+    return np.array(bounds)
+
+
+def _part_keys(owner: np.ndarray, values: np.ndarray, counts: np.ndarray, share: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key of the parts of each set; linked sets have a key in common.
+
+    The number of parts depends on the class of the smaller set's size, so a
+    set close above a class also gives its parts for that one. Empty parts would
+    match by chance. There are a few parts more than needed, so that a set needs
+    its empty ones only if it has more of them than that.
+    """
+    bounds = _size_classes(int(counts.max(initial=0)))
+    own = np.searchsorted(bounds, counts, "right") - 1
+    rows, keys = [], []
+    for lower in range(len(bounds)):
+        # the smallest partner of a set in a higher class must reach below this one's end
+        least = -(-counts * share.numerator // share.denominator)
+        at = np.flatnonzero((counts > 0) & (own - lower >= 0) & (least < bounds[np.minimum(own - lower + 1, len(bounds) - 1)]) & (least > 0))
+        if not len(at):
+            break
+        level = own[at] - lower
+        top = bounds[level + 1] - 1
+        apart = _limit(top + top * share.denominator // share.numerator, share)
+        spare = 1 + apart // 10
+        parts = np.where(apart > 0, apart + 1 + spare, 0)  # sets that cannot differ are one set
+        begin = np.full(len(counts), -1)
+        begin[at] = np.cumsum(parts) - parts
+        number = np.zeros(len(counts), np.int64)
+        number[at] = parts
+        mine = number[owner] > 0
+        part = ((values[mine] >> np.uint64(20)) % number[owner[mine]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(int(parts.sum()), np.uint64)
+        np.add.at(sums, begin[owner[mine]] + part, mixed(values[mine]))
+        text = np.repeat(at, parts)
+        place = np.arange(len(sums)) - np.repeat(begin[at], parts)
+        empty = sums == 0
+        wanted = ~empty | (np.bincount(text[empty], minlength=len(counts)) > number - 1 - np.bincount(at, apart, len(counts)).astype(np.int64))[text]
+        tag = (np.repeat(level, parts) << 32 | place).astype(np.uint64)
+        rows.append(text[wanted])
+        keys.append(mixed(sums[wanted] + mixed(tag[wanted])))
+    if not rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    rows, keys = np.concatenate(rows), np.concatenate(keys)
+    order = np.argsort(rows, kind="stable")
+    return rows[order], keys[order]
+
+
+def _describe(size: int, share: Fraction):
+    """A row per document: its set's size, id and parity sketch, and its parts' keys.
 
     Bit k of the sketch tells whether an odd number of shingles fall to k, so
     the bits in which two sketches differ are at most as many as the shingles.
@@ -86,16 +136,13 @@ def _describe(size: int, share: Fraction, levels) -> callable:
                 ends = np.concatenate(([0], np.cumsum(counts)))
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(values ^ np.uint64(0x5DEECE66D)))))
                 ids = mixed(sums[ends[1:]] - sums[ends[:-1]] + counts.astype(np.uint64))
-                order = np.lexsort((values, levels.value[(values >> np.uint64(46)).astype(np.int64)], owner))
-                first = counts - -(-counts * share.numerator // share.denominator) + 1
-                place = np.arange(len(values)) - ends[owner]
-                chosen = values[order][place < first[owner]].view(np.int64)
                 bits = _parity_bits(counts)
                 sketches = []
                 for k in range(len(block)):
                     odd = np.bincount((values[ends[k] : ends[k + 1]] % np.uint64(bits[k])).astype(np.int64), minlength=bits[k]) & 1
                     sketches.append(np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
-                cut = np.concatenate(([0], np.cumsum(np.where(counts > 0, first, 0)))).astype(np.int32)
+                rows, keys = _part_keys(owner, values, counts, share)
+                cut = np.searchsorted(rows, np.arange(len(block) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch["doc_id"].slice(block.first, len(block)),
@@ -103,24 +150,13 @@ def _describe(size: int, share: Fraction, levels) -> callable:
                         "n_shingles": counts,
                         "set_id": ids.view(np.int64),
                         "sketch": pa.array(sketches, pa.binary()),
-                        "first": pa.ListArray.from_arrays(cut, chosen),
+                        "parts": pa.ListArray.from_arrays(cut, keys.view(np.int64)),
                     }
                 )
 
     return run
 
 
-def _shingle_counts(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        out = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                out += np.bincount((_sets(block, size)[1] >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
-        return out
-
-    return run
-
-
 def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The smallest node of each node's component, for links between ``count`` nodes."""
     root = np.arange(count)
@@ -303,19 +339,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, region_
     """
     exact = Fraction(share).limit_denominator(10_000)
     texts = docs.select("doc_id", row_key(docs).alias("key"), "text")
-    counts = summed(texts, _shingle_counts(words))
-    counts = np.zeros(COUNTERS) if counts is None else counts
-    levels = np.log2(1 + counts / (counts.mean() + 1)).round().astype(np.int8)
-    levels = docs.sparkSession.sparkContext.broadcast(levels)
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = cut_lineage(
-        texts.mapInArrow(_describe(words, exact, levels), f"doc_id {kind}, key long, n_shingles long, set_id long, sketch binary, first array<long>")
+        texts.mapInArrow(_describe(words, exact), f"doc_id {kind}, key long, n_shingles long, set_id long, sketch binary, parts array<long>")
     )
     full = described.where("n_shingles > 0")
 
-    firsts = full.select("set_id", F.explode("first").alias("region"))
-    shared = firsts.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("region")
-    members = firsts.join(cut_lineage(shared), "region").distinct()
+    parts = full.select("set_id", F.explode("parts").alias("region"))
+    shared = parts.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("region")
+    members = parts.join(cut_lineage(shared), "region").distinct()
     sets = full.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     regions = _in_parts(cut_lineage(members.join(sets, "set_id")), region_rows)
     regions = connected_components(regions.mapInArrow(_candidate_links(exact), "a long, b long"))
