@@ -155,18 +155,19 @@ def test_lag_and_drops_match_python(spark, odd):
 
     by_hour = defaultdict(list)
     for p, o, bt, v in recs:
-        ts = brute(v)[0]
-        if ts is not None:
-            by_hour[bt.replace(tzinfo=None, minute=0, second=0, microsecond=0)].append((p, o, ts))
-    seen, dropped = None, set()
+        by_hour[bt.replace(tzinfo=None, minute=0, second=0, microsecond=0)].append((p, o, brute(v)[0]))
+    # a batch is judged without the newest batch before it, unless an idle hour lies between
+    tops, dropped, last = [], set(), None
     for h in sorted(by_hour):
-        mark = None if seen is None else seen - dt.timedelta(hours=1)
+        settled = tops if last is not None and h - last > dt.timedelta(hours=1) else tops[:-1]
+        seen = max((t for t in settled if t is not None), default=None)
         for p, o, ts in by_hour[h]:
-            end = ts.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
-            if mark is not None and end <= mark:
-                dropped.add((p, o))
-        top = max(ts for _, _, ts in by_hour[h])
-        seen = top if seen is None else max(seen, top)
+            if ts is not None and seen is not None:
+                end = ts.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+                if end <= seen - dt.timedelta(hours=1):
+                    dropped.add((p, o))
+        tops.append(max((ts for _, _, ts in by_hour[h] if ts is not None), default=None))
+        last = h
     got_drops = {(r["partition"], r["offset"]) for r in loads.watermark_drop_report(spark, odd).collect()}
     assert got_drops == dropped
     assert os.environ["TEST_DATA_DIR"]

@@ -10,19 +10,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The instant shifted so that session-zone calendar functions read UTC fields."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
-
-
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
 def utc_hour_of_day(ts: Column | str) -> Column:
     """UTC hour of day, 0 to 23."""
-    return F.hour(utc_wall_clock(ts))
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")
 
 
 def hour_window(ts: Column | str) -> Column:

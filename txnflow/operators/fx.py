@@ -99,7 +99,10 @@ def account_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def bank_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
-    """Paid and received per bank in euro, with the count of unconverted amounts."""
+    """Paid and received per bank in euro, with the count of unconverted amounts.
+
+    Every bank has a row, also one whose transfers have no amounts.
+    """
     pair = F.array(
         F.struct(
             F.lit("out").alias("side"),
@@ -114,13 +117,13 @@ def bank_totals_eur(transfers: DataFrame, rates: DataFrame) -> DataFrame:
             F.col("Receiving_Currency").alias("currency"),
         ),
     )
-    sides = transfers.select("Timestamp", F.inline(pair)).where(F.col("bank").isNotNull() & F.col("amount").isNotNull())
+    sides = transfers.select("Timestamp", F.inline(pair)).where(F.col("bank").isNotNull())
     conv = with_eur(sides, rates, "amount", "currency")
     is_out = F.col("side") == "out"
     return conv.groupBy("bank").agg(
         _round2(F.coalesce(F.sum(F.when(is_out, F.col("eur"))), F.lit(0))).alias("paid_eur"),
         _round2(F.coalesce(F.sum(F.when(~is_out, F.col("eur"))), F.lit(0))).alias("received_eur"),
-        F.count_if(F.col("eur").isNull()).alias("unconverted"),
+        F.count_if(F.col("eur").isNull() & F.col("amount").isNotNull()).alias("unconverted"),
     )
 
 

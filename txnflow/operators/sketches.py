@@ -53,12 +53,11 @@ def frequent_account_pairs(transfers: DataFrame, share: float = 0.001) -> DataFr
     """Ordered account pairs carrying at least ``share`` of all transfers.
 
     Counts are exact: one scan, a partial count per task and pair, one
-    shuffle of the partial counts.  ``N`` (rows with both accounts
-    complete) is a scalar aggregate of the same scan.
+    shuffle of the partial counts.  The total is their sum and reuses that
+    shuffle.
     """
     keys = ["From_Bank", "From_Account", "To_Bank", "To_Account"]
     rows = transfers.where(F.col("From_Bank").isNotNull() & F.col("From_Account").isNotNull() & F.col("To_Bank").isNotNull() & F.col("To_Account").isNotNull())
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("transfers"))
-    total = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    threshold = share * total
-    return counts.where(F.col("transfers") >= F.lit(threshold))
+    total = counts.agg(F.sum("transfers").alias("n"))
+    return counts.join(F.broadcast(total), F.col("transfers") >= F.lit(share) * F.col("n")).drop("n")

@@ -305,7 +305,7 @@ s AS (
   SELECT 'in', To_Bank, Amount_Received, Receiving_Currency, "Timestamp" FROM transfer_archive
 ), t AS (
   SELECT ROW_NUMBER() OVER () AS rid, side, bank, amount, ccy, CAST(timezone('UTC', ts) AS DATE) AS d
-  FROM s WHERE bank IS NOT NULL AND amount IS NOT NULL
+  FROM s WHERE bank IS NOT NULL
 ), m AS (
   SELECT t.rid, arg_max(l.eur_per_unit, l.rate_date) AS rate
   FROM t JOIN latest l ON l.currency = t.ccy AND l.rate_date <= t.d GROUP BY t.rid
@@ -313,7 +313,7 @@ s AS (
 SELECT bank,
        CAST(round(COALESCE(SUM(CAST(amount AS DECIMAL(38,10)) * rate) FILTER (WHERE side = 'out'), 0), 2) AS DECIMAL(38,2)) AS paid_eur,
        CAST(round(COALESCE(SUM(CAST(amount AS DECIMAL(38,10)) * rate) FILTER (WHERE side = 'in'), 0), 2) AS DECIMAL(38,2)) AS received_eur,
-       COUNT(*) FILTER (WHERE rate IS NULL) AS unconverted
+       COUNT(*) FILTER (WHERE rate IS NULL AND amount IS NOT NULL) AS unconverted
 FROM t LEFT JOIN m USING (rid) GROUP BY bank
 """
 

@@ -118,16 +118,31 @@ class JdbcFactWarehouse:
         finally:
             conn.close()
 
-    def load(self, facts: DataFrame, batch_id: int, num_partitions: int | None = None, batchsize: int = 10000) -> None:
-        """Delete the rows of ``batch_id``, then append ``facts``."""
+    def max_batch_id(self) -> int | None:
+        """Largest stored ``batch_id``, found by the database."""
+        if not self.table_exists():
+            return None
+        return self._query(f'SELECT MAX("batch_id") AS top FROM {self.table}').first()["top"]
+
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties).load()
+
+    def _append(self, facts: DataFrame, batchsize: int) -> None:
+        facts.write.jdbc(self.url, self.table, mode="append", properties=self.properties | {"batchsize": str(batchsize)})
+
+    def load(self, facts: DataFrame, num_partitions: int | None = None, batchsize: int = 10000) -> None:
+        """Delete the rows of every ``batch_id`` in ``facts``, then append ``facts``.
+
+        The ids are read one partition at a time and deleted one by one: a
+        stream's micro-batch has one, a backfill few.
+        """
         if self.table_exists():
-            self._execute(f'DELETE FROM {self.table} WHERE "batch_id" = ?', [batch_id])
+            for row in facts.select("batch_id").distinct().toLocalIterator():
+                self._execute(f'DELETE FROM {self.table} WHERE "batch_id" = ?', [row["batch_id"]])
         out = facts.select(*FACT_COLUMNS)
         if num_partitions is not None:
             out = out.coalesce(num_partitions)
-        props = dict(self.properties)
-        props["batchsize"] = str(batchsize)
-        out.write.jdbc(self.url, self.table, mode="append", properties=props)
+        self._append(out, batchsize)
 
     def read(self) -> DataFrame:
         props = dict(self.properties)
