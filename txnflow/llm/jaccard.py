@@ -327,6 +327,29 @@ def _in_parts(rows: DataFrame, region_rows: int) -> DataFrame:
     return cut.withColumn("part", F.explode(meets)).drop("cuts").repartition("region", "part").sortWithinPartitions("region", "part")
 
 
+def _shared_parts(parts: DataFrame) -> DataFrame:
+    """The regions (region, set_id) of two sets or more, each membership once.
+
+    Near sets agree on most of their parts, so many regions hold the same sets,
+    and one of those is enough. For the regions with two rows, the
+    smallest and largest set tell the members; only the larger ones are joined back.
+    """
+    found = parts.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n")).where("low < high")
+    found = cut_lineage(found)
+    pairs = found.where("n = 2").groupBy("low", "high").agg(F.min("region").alias("region")).select("region", F.explode(F.array("low", "high")).alias("set_id"))
+    more = cut_lineage(parts.join(broadcast_if_small(found.where("n > 2").select("region")), "region").select("region", "set_id").distinct())
+    code = F.xxhash64("set_id")
+    held = more.groupBy("region").agg(
+        F.count("*").alias("n"),
+        F.min("set_id").alias("low"),
+        F.max("set_id").alias("high"),
+        F.sum(code.bitwiseAND(F.lit(2**31 - 1))).alias("first_half"),
+        F.sum(F.shiftrightunsigned(code, 33)).alias("second_half"),
+    )
+    once = cut_lineage(held.groupBy("n", "low", "high", "first_half", "second_half").agg(F.min("region").alias("region")).select("region"))
+    return pairs.union(more.join(broadcast_if_small(once), "region").select("region", "set_id"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, region_rows: int = REGION_ROWS) -> DataFrame:
     """One row per document: doc_id, key, n_shingles, class_id and component_id.
 
@@ -345,11 +368,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, region_
     )
     full = described.where("n_shingles > 0")
 
-    parts = full.select("set_id", F.explode("parts").alias("region"))
-    shared = parts.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("region")
-    members = parts.join(cut_lineage(shared), "region").distinct()
+    members = cut_lineage(_shared_parts(full.select("set_id", F.explode("parts").alias("region"))))
     sets = full.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    regions = _in_parts(cut_lineage(members.join(sets, "set_id")), region_rows)
+    regions = _in_parts(members.join(sets, "set_id"), region_rows)
     regions = connected_components(regions.mapInArrow(_candidate_links(exact), "a long, b long"))
     regions = cut_lineage(regions.select(F.col("node").alias("set_id"), F.col("label").alias("region")))
 
