@@ -234,7 +234,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, items_pe
     spark = docs.sparkSession
     texts = docs.select("doc_id", row_key(docs).alias("key"), "text")
     counts = document_counts(docs)
-    weights = np.log((1.0 + (counts[BUCKETS] if counts is not None else 0)) / (1.0 + (counts[:BUCKETS] if counts is not None else np.zeros(BUCKETS))))
+    held = np.zeros(BUCKETS + 1) if counts is None else counts
+    # squared, so that a passage is known by its rare words and common ones hardly count
+    weights = np.log((2.0 + held[BUCKETS]) / (1.0 + held[:BUCKETS])) ** 2
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     kind = benchmark.schema["item_id"].dataType
     out = None
