@@ -150,7 +150,8 @@ def _repeated_windows(window: int) -> Callable:
             end = twice.copy()
             end[:-1] &= ~(twice[1:] & (rows[1:] == rows[:-1]))
             split = np.flatnonzero(where["parts"][rows] > 1)
-            split = split[np.unique(hashes[split], return_index=True)[1]]
+            apart = mixed(hashes[split] ^ mixed(bucket[rows[split]].astype(np.uint64)))
+            split = split[np.unique(apart, return_index=True)[1]]
             every = np.concatenate((np.flatnonzero(start), split))
             last = np.concatenate((place[end], place[split]))
             yield pa.RecordBatch.from_pydict(
