@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.rows import row_key, without_keys
 from txnflow.llm.text import FOLDED, Block, blocks, covered, mixed, run_hashes, shares_value, span_hashes
+from txnflow.operators.joins import broadcast_if_small
 from txnflow.tables import cut_lineage
 
 MIN_WORDS = 20
@@ -111,9 +112,9 @@ def boilerplate_chars(docs: DataFrame, host_column: str, min_documents: int, sha
     common = (
         lines.select("line", "host", "content").distinct().groupBy("line", "host").agg(F.count("*").alias("n")).where(F.col("n") > min_documents)
     )
-    # written, so that a frequent line's rows can be split in the join
+    # sent to all tasks where few, so that a frequent line's rows stay where they are
     over = cut_lineage(common.join(sizes, "host").where(F.col("n") > share * F.col("documents")).select("line"))
-    return lines.join(over, "line").select("key", "content", "line", "chars").distinct().groupBy("key").agg(F.sum("chars").alias("common_chars"))
+    return lines.join(broadcast_if_small(over), "line").select("key", "content", "line", "chars").distinct().groupBy("key").agg(F.sum("chars").alias("common_chars"))
 
 
 def judge_documents(
