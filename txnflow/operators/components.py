@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.tables import cut_lineage
+from txnflow.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,17 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     minima are written before they are joined back, so a node with very many
     links can be split over tasks.
     """
-    stars = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = stars.union(stars.select("b", "a"))
-        least = cut_lineage(both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")))
         # done when every node with a smaller neighbour has no other
         if least.where("m < a AND n > 1").isEmpty():
             break
         least = least.select("a", F.least("a", "m").alias("m"))
         wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        wide = cut_lineage(wide)
-        least = cut_lineage(wide.groupBy("a").agg(F.min("b").alias("m")))
+        wide = stored(wide)
+        least = stored(wide.groupBy("a").agg(F.min("b").alias("m")))
         near = wide.join(least, "a").select(F.when(F.col("b") != F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"))
-        stars = cut_lineage(near.where("a != b").distinct())
+        stars = stored(near.where("a != b").distinct())
     return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).union(stars.select(F.col("b"), F.col("b")).distinct())

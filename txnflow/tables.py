@@ -75,6 +75,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared root and read it back.
+
+    Cuts the lineage like :func:`cut_lineage`. Later reads take only the columns
+    they use, and small files share a task, where a checkpoint keeps one task for
+    each partition that wrote it. Rows may come back in another order.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can list a local folder."""
     if path.startswith("file://"):
@@ -108,6 +120,7 @@ __all__ = [
     "work_dir",
     "ensure_checkpoint_dir",
     "cut_lineage",
+    "stored",
     "has_data",
     "local_path",
 ]
