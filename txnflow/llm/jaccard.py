@@ -31,7 +31,7 @@ from txnflow.llm.rows import row_key
 from txnflow.llm.text import FOLDED, Block, blocks, mixed, run_hashes
 from txnflow.operators.components import connected_components
 from txnflow.operators.joins import broadcast_if_small
-from txnflow.tables import cut_lineage
+from txnflow.tables import stored
 
 #: Documents of one region that are joined in one task; larger regions are joined in parts.
 REGION_ROWS = 5_000
@@ -320,7 +320,7 @@ def _in_parts(rows: DataFrame, region_rows: int) -> DataFrame:
     A region over ``region_rows`` is cut into blocks, and each two blocks meet
     in a part of their own, so that every pair of rows meets somewhere.
     """
-    sizes = cut_lineage(rows.groupBy("region").agg(F.ceil(F.count("*") / region_rows).cast("int").alias("cuts")).where("cuts > 1"))
+    sizes = stored(rows.groupBy("region").agg(F.ceil(F.count("*") / region_rows).cast("int").alias("cuts")).where("cuts > 1"))
     cut = rows.join(broadcast_if_small(sizes), "region", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
     mine = F.pmod(F.xxhash64("set_id"), F.col("cuts")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda k: F.greatest(k, mine) * F.col("cuts") + F.least(k, mine))
@@ -335,9 +335,9 @@ def _shared_parts(parts: DataFrame) -> DataFrame:
     smallest and largest set tell the members; only the larger ones are joined back.
     """
     found = parts.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n")).where("low < high")
-    found = cut_lineage(found)
+    found = stored(found)
     pairs = found.where("n = 2").groupBy("low", "high").agg(F.min("region").alias("region")).select("region", F.explode(F.array("low", "high")).alias("set_id"))
-    more = cut_lineage(parts.join(broadcast_if_small(found.where("n > 2").select("region")), "region").select("region", "set_id").distinct())
+    more = stored(parts.join(broadcast_if_small(found.where("n > 2").select("region")), "region").select("region", "set_id").distinct())
     code = F.xxhash64("set_id")
     held = more.groupBy("region").agg(
         F.count("*").alias("n"),
@@ -346,7 +346,7 @@ def _shared_parts(parts: DataFrame) -> DataFrame:
         F.sum(code.bitwiseAND(F.lit(2**31 - 1))).alias("first_half"),
         F.sum(F.shiftrightunsigned(code, 33)).alias("second_half"),
     )
-    once = cut_lineage(held.groupBy("n", "low", "high", "first_half", "second_half").agg(F.min("region").alias("region")).select("region"))
+    once = stored(held.groupBy("n", "low", "high", "first_half", "second_half").agg(F.min("region").alias("region")).select("region"))
     return pairs.union(more.join(broadcast_if_small(once), "region").select("region", "set_id"))
 
 
@@ -363,27 +363,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, region_
     exact = Fraction(share).limit_denominator(10_000)
     texts = docs.select("doc_id", row_key(docs).alias("key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = cut_lineage(
+    described = stored(
         texts.mapInArrow(_describe(words, exact), f"doc_id {kind}, key long, n_shingles long, set_id long, sketch binary, parts array<long>")
     )
     full = described.where("n_shingles > 0")
 
-    members = cut_lineage(_shared_parts(full.select("set_id", F.explode("parts").alias("region"))))
+    members = stored(_shared_parts(full.select("set_id", F.explode("parts").alias("region"))))
     sets = full.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     regions = _in_parts(members.join(sets, "set_id"), region_rows)
     regions = connected_components(regions.mapInArrow(_candidate_links(exact), "a long, b long"))
-    regions = cut_lineage(regions.select(F.col("node").alias("set_id"), F.col("label").alias("region")))
+    regions = stored(regions.select(F.col("node").alias("set_id"), F.col("label").alias("region")))
 
     one_each = full.join(regions, "set_id").groupBy("set_id", "region").agg(F.min("key").alias("key"))
-    wanted = broadcast_if_small(cut_lineage(one_each))
-    near = cut_lineage(texts.select("key", "text").join(wanted, "key").dropDuplicates(["set_id"]).select("region", "set_id", "text"))
+    wanted = broadcast_if_small(stored(one_each))
+    near = stored(texts.select("key", "text").join(wanted, "key").dropDuplicates(["set_id"]).select("region", "set_id", "text"))
     links = _in_parts(near, region_rows).mapInArrow(_region_links(words, exact), "a long, b long")
-    labels = cut_lineage(connected_components(links))
+    labels = stored(connected_components(links))
 
     named = full.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(labels, F.col("set_id") == F.col("node"), "left")
-    named = cut_lineage(named.select("set_id", F.coalesce("label", "set_id").alias("label"), "least"))
-    groups = cut_lineage(named.groupBy("label").agg(F.min("least").alias("component_id")))
-    named = cut_lineage(named.join(groups, "label").select("set_id", F.col("label").alias("class_id"), "component_id"))
+    named = stored(named.select("set_id", F.coalesce("label", "set_id").alias("label"), "least"))
+    groups = stored(named.groupBy("label").agg(F.min("least").alias("component_id")))
+    named = stored(named.join(groups, "label").select("set_id", F.col("label").alias("class_id"), "component_id"))
     alone = described.where("n_shingles = 0").select("doc_id", "key", "n_shingles", F.lit(None).cast("long").alias("class_id"), F.col("doc_id").alias("component_id"))
     return full.join(named, "set_id").select("doc_id", "key", "n_shingles", "class_id", "component_id").union(alone)
 
@@ -395,7 +395,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8) ->
     """
     found = near_duplicates(docs, words, share).where("n_shingles > 0")
     first = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
-    first = broadcast_if_small(cut_lineage(first.select(F.col("key").alias("_key"))))
+    first = broadcast_if_small(stored(first.select(F.col("key").alias("_key"))))
     rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(docs).alias("_key"), F.coalesce(docs["text"].rlike(WORD), F.lit(False)).alias("full"))
     # rows that are repeated with their id share a key
     once = rows.where("full").join(first, "_key").withColumn("copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.operators.joins import broadcast_if_small
-from txnflow.tables import cut_lineage
+from txnflow.tables import stored
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -16,5 +16,5 @@ def row_key(docs: DataFrame) -> Column:
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is not in the column ``key`` of ``keys``."""
-    gone = broadcast_if_small(cut_lineage(keys.select(F.col("key").alias("_key")).distinct()))
+    gone = broadcast_if_small(stored(keys.select(F.col("key").alias("_key")).distinct()))
     return docs.join(gone, row_key(docs) == gone["_key"], "left_anti")
