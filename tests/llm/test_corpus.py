@@ -140,6 +140,16 @@ def test_benchmark_items_are_found_reworded(spark):
     assert decontamination.drop_leaks(docs, items).count() == len(rows) - 2
 
 
+def test_all_items_of_a_large_benchmark_are_found(spark):
+    chance = random.Random(7)
+    words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(5000)]
+    fill = lambda n: chance.choices(words, k=n)
+    items = [fill(32) for _ in range(2000)]
+    docs = spark.createDataFrame([(k, " ".join(fill(20) + x + fill(20))) for k, x in enumerate(items)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in range(2000)}
+
+
 def test_classifiers_learn_and_score_every_text(spark):
     chance = random.Random(8)
     fill = lambda: " ".join("".join(chance.choices("abcdef", k=4)) for _ in range(40))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from txnflow.llm.sample import summed
 from txnflow.llm.text import FOLDED, Block, blocks
 
 BUCKETS = 1 << 18
-#: Benchmark items that are searched for in one pass over the documents.
+#: Benchmark items, and characters in them, that are searched for in one pass over the documents.
 ITEMS = 2_000
+ITEM_CHARS = 1 << 19
+#: Dimensions of a latent space, and the most passages in it: with more, even equal passages would not reach ``MIN_COSINE``.
 RANK = 256
 #: Passage lengths in words; each item is compared with passages of about its own length.
 LENGTHS = (8, 16, 32, 64)
@@ -49,17 +51,25 @@ def document_counts(docs: DataFrame) -> np.ndarray:
     return summed(docs.select("text"), count)
 
 
+@dataclass
+class Space:
+    """A latent space: the row of each word bucket in ``words`` (-1 for none), the
+    words' vectors, and for each length the passages' items and vectors."""
+
+    place: np.ndarray
+    words: np.ndarray
+    passages: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
 @dataclass
 class Items:
-    """Benchmark items of one pass, their latent vectors and what the search needs."""
+    """Benchmark items of one pass, their latent spaces and what the search needs."""
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
     weights: np.ndarray
-    place: np.ndarray
-    space: np.ndarray
-    passages: dict[int, tuple[np.ndarray, np.ndarray]]
+    spaces: list[Space]
 
 
 def _passages(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -101,8 +111,25 @@ def _right_vectors(passages: DataFrame, width: int, rank: int, rounds: int = 3,
     return basis @ turn[:, values > values.max() * 1e-9] if len(values) else basis
 
 
+def _latent_space(spark, cut: Sequence[tuple[int, int, np.ndarray]], weights: np.ndarray) -> Space:
+    """The space that passages (item, length, words) span, with a dimension for each."""
+    known = np.unique(_buckets(np.concatenate([part for _, _, part in cut])))
+    place = np.full(BUCKETS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    sparse = []
+    for _, _, part in cut:
+        at, n = np.unique(place[_buckets(part)], return_counts=True)
+        value = n * weights[known[at]]
+        sparse.append((at.tolist(), (value / max(np.linalg.norm(value), 1e-9)).tolist()))
+    space = _right_vectors(spark.createDataFrame(sparse, "columns array<int>, values array<double>"), len(known), len(cut))
+    vectors = np.array([np.asarray(x) @ space[np.asarray(at)] for at, x in sparse])
+    lengths, owners = np.array([n for _, n, _ in cut]), np.array([i for i, _, _ in cut])
+    passages = {n: (owners[lengths == n], vectors[lengths == n].astype(np.float32)) for n in LENGTHS if (lengths == n).any()}
+    return Space(place, space.astype(np.float32), passages)
+
+
 def index_items(spark, rows: list, weights: np.ndarray, rank: int) -> Items:
-    """Place benchmark rows (item_id, text, answer) in the latent space of their passages."""
+    """Place benchmark rows (item_id, text, answer) in latent spaces of up to ``rank`` passages."""
     texts = pa.array([r["text"] for r in rows], pa.string())
     answers = pa.array([r["answer"] for r in rows], pa.string())
 
@@ -113,21 +140,7 @@ def index_items(spark, rows: list, weights: np.ndarray, rank: int) -> Items:
     # an item without an answer of its own is known by its last words
     answers = [a if len(a) else w[-3:] for a, w in zip(answers, words)]
     cut = [(i, length, part) for i, w in enumerate(words) if len(w) for length, part in _passages(w)]
-    known = np.unique(_buckets(np.concatenate([w for w in words if len(w)]))) if cut else np.zeros(0, np.int64)
-    place = np.full(BUCKETS, -1, np.int32)
-    place[known] = np.arange(len(known))
-    if not cut:
-        return Items([r["item_id"] for r in rows], words, answers, weights, place, np.zeros((0, 0)), {})
-    sparse = []
-    for _, _, part in cut:
-        at, n = np.unique(place[_buckets(part)], return_counts=True)
-        value = n * weights[known[at]]
-        sparse.append((at.tolist(), (value / max(np.linalg.norm(value), 1e-9)).tolist()))
-    space = _right_vectors(spark.createDataFrame(sparse, "columns array<int>, values array<double>"), len(known), rank)
-    vectors = np.array([np.asarray(x) @ space[np.asarray(at)] for at, x in sparse])
-    lengths, owners = np.array([n for _, n, _ in cut]), np.array([i for i, _, _ in cut])
-    passages = {n: (owners[lengths == n], vectors[lengths == n].astype(np.float32)) for n in LENGTHS if (lengths == n).any()}
-    return Items([r["item_id"] for r in rows], words, answers, weights, place, space.astype(np.float32), passages)
+    return Items([r["item_id"] for r in rows], words, answers, weights, [_latent_space(spark, part, weights) for part in batched(cut, rank)])
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -138,20 +151,21 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     full = (1 << len(first)) - 1
     row = full
     for word in second.tolist():
-        hit = row & masks.get(word, 0)
-        row = ((row + hit) | (row - hit)) & full
+        if word in masks:
+            hit = row & masks[word]
+            row = ((row + hit) | (row - hit)) & full
     return len(first) - row.bit_count()
 
 
-def _near_passages(block: Block, hashes: np.ndarray, items: Items, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
+def _near_passages(block: Block, hashes: np.ndarray, weights: np.ndarray, space: Space, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
     """Text, item, first and last word and cosine of passages like an item's."""
     buckets = _buckets(hashes)
-    weight = items.weights[buckets]
-    known = items.place[buckets]
+    weight = weights[buckets]
+    known = space.place[buckets]
     square = np.concatenate(([0], np.cumsum(weight**2)))
     held = np.concatenate(([0], np.cumsum(np.where(known >= 0, weight**2, 0))))
     offsets = block.word_offsets
-    for length, (owners, vectors) in items.passages.items():
+    for length, (owners, vectors) in space.passages.items():
         step = length // 4
         counts = np.maximum(-(-(np.diff(offsets) - length) // step), 0) + (np.diff(offsets) > 0)
         rows = np.repeat(np.arange(len(block)), counts)
@@ -166,10 +180,10 @@ def _near_passages(block: Block, hashes: np.ndarray, items: Items, min_cosine: f
                 continue
             begin = np.cumsum(sizes) - sizes
             at = np.arange(sizes.sum()) + np.repeat(first[part] - begin, sizes)
-            latent = np.zeros((len(part), items.space.shape[1]), np.float32)
+            latent = np.zeros((len(part), space.words.shape[1]), np.float32)
             real = known[at] >= 0
             owner = np.repeat(np.arange(len(part)), sizes)[real]
-            terms = items.space[known[at[real]]] * weight[at[real], None].astype(np.float32)
+            terms = space.words[known[at[real]]] * weight[at[real], None].astype(np.float32)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
             latent[owner[starts]] = np.add.reduceat(terms, starts)
             cosine = latent @ vectors.T / np.sqrt(norm[part])[:, None]
@@ -188,7 +202,8 @@ def search_documents(docs: DataFrame, items: Items, min_cosine: float = MIN_COSI
                 hashes = block.word_hashes(_PLAIN)
                 best: dict[tuple[int, int], tuple] = {}
                 tried = set()
-                for row, item, first, last, cosine in _near_passages(block, hashes, items, min_cosine):
+                near_passages = (_near_passages(block, hashes, items.weights, space, min_cosine) for space in items.spaces)
+                for row, item, first, last, cosine in chain.from_iterable(near_passages):
                     words, reach = items.words[item], len(items.words[item])
                     low = max(int(block.word_offsets[row]), first - reach // 2)
                     low -= (low - int(block.word_offsets[row])) % max(reach // 4, 1)
@@ -217,18 +232,31 @@ def search_documents(docs: DataFrame, items: Items, min_cosine: float = MIN_COSI
     return docs.select("doc_id", "key", "text").mapInArrow(run, f"doc_id {kind}, key long, item int, share double, cosine double, answer_found boolean")
 
 
+def _passes(rows: Iterable, most: int) -> Iterator[list]:
+    """Cut benchmark rows into lists of at most ``most`` rows and about ``ITEM_CHARS`` characters."""
+    part, chars = [], 0
+    for row in rows:
+        part.append(row)
+        chars += len(row["text"] or "")
+        if len(part) == most or chars >= ITEM_CHARS:
+            yield part
+            part, chars = [], 0
+    if part:
+        yield part
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, items_per_pass: int = ITEMS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, also reworded.
 
     Words weigh by how few of all documents have them. The benchmark's
-    passages span a latent space of up to ``rank`` dimensions; passages of every
+    passages span latent spaces of up to ``rank`` dimensions; passages of every
     document whose cosine with an item's is high are candidates. A candidate
     counts if it has most of the item's words in the item's order, and the
     answer's too unless nearly all of the item is there. The ``answer`` column
     of ``benchmark`` is optional; an item's last three words stand in for it.
 
     Returns doc_id, key, item_id, share, cosine and answer_found. Large benchmarks
-    take one pass over the documents for each ``items_per_pass`` items. Items and
+    take one pass over the documents for each ``items_per_pass`` items, or fewer long ones. Items and
     documents without words match nothing; repeated rows match alike.
     """
     spark = docs.sparkSession
@@ -240,8 +268,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, items_pe
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     kind = benchmark.schema["item_id"].dataType
     out = None
-    for rows in batched(benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator(), items_per_pass):
-        items = index_items(spark, list(rows), weights, rank)
+    for rows in _passes(benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator(), items_per_pass):
+        items = index_items(spark, rows, weights, rank)
         ids = F.array(*[F.lit(x).cast(kind) for x in items.ids])
         found = search_documents(texts, items).withColumn("item_id", F.get(ids, F.col("item")))
         out = found if out is None else out.union(found)
