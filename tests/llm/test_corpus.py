@@ -150,6 +150,20 @@ def test_all_items_of_a_large_benchmark_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in range(2000)}
 
 
+def test_items_are_found_without_their_rarest_words(spark):
+    chance = random.Random(9)
+    words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(3000)]
+    fill = lambda n: chance.choices(words, [1 / (k + 1) for k in range(len(words))], k=n)
+    items = [fill(30) for _ in range(60)]
+    rows = [fill(150) for _ in range(500)]
+    for k, item in enumerate(items):
+        rarest = sorted(range(30), key=lambda j: -words.index(item[j]))[:6]
+        rows[k][40:40] = [f"new{k}x{j}" if j in rarest else w for j, w in enumerate(item)]
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(rows)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
+    assert {(k, k) for k in range(60)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
 def test_classifiers_learn_and_score_every_text(spark):
     chance = random.Random(8)
     fill = lambda: " ".join("".join(chance.choices("abcdef", k=4)) for _ in range(40))

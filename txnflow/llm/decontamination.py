@@ -263,8 +263,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, items_pe
     texts = docs.select("doc_id", row_key(docs).alias("key"), "text")
     counts = document_counts(docs)
     held = np.zeros(BUCKETS + 1) if counts is None else counts
-    # squared, so that a passage is known by its rare words and common ones hardly count
-    weights = np.log((2.0 + held[BUCKETS]) / (1.0 + held[:BUCKETS])) ** 2
+    # damped, so that an item whose rarest words changed is still known by the others
+    weights = (1 + np.log((2.0 + held[BUCKETS]) / (1.0 + held[:BUCKETS]))) ** 0.75
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     kind = benchmark.schema["item_id"].dataType
     out = None
