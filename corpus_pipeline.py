@@ -14,7 +14,7 @@ from txnflow.tables import read_table, work_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, and lines that their host repeats."""
     return line_rules.keep_good(docs)
 
 

@@ -80,6 +80,14 @@ def test_lines_common_at_a_host_deplete_a_document(spark):
     assert got[10]["base_failed"] and not got[10]["kept"] and got[9]["common_chars"] == 0
 
 
+def test_kept_texts_lose_the_lines_common_at_their_host(spark):
+    own = lambda k: " ".join(f"é{k}x{j}" for j in range(30))
+    rows = [(k, f"Home  news{k % 2 * ' '}\n\n{own(k)}\nhome news\nlast {k}", "h") for k in range(8)] + [(8, "home news\n" + own(8), None), (9, "home news", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r["doc_id"]: (r["text"], r["source"]) for r in line_rules.keep_good(docs, min_documents=5, share=0.5).collect()}
+    assert left == {k: (f"\n{own(k)}\nlast {k}", "h") for k in range(8)} | {8: ("home news\n" + own(8), None)}
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark):
     chance = random.Random(2)
     rows = [(k, "w " * chance.randint(0, 40), None if k % 10 == 0 else "ab"[k % 10 > 7]) for k in range(600)]

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.llm.rows import row_key, without_keys
+from txnflow.llm.rows import row_key
 from txnflow.llm.text import FOLDED, Block, blocks, covered, mixed, run_hashes, shares_value, span_hashes
 from txnflow.operators.joins import broadcast_if_small
-from txnflow.tables import cut_lineage
+from txnflow.tables import cut_lineage, stored
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -66,26 +66,34 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", row_key(docs).alias("key"), "text").mapInArrow(_count_batches, f"doc_id {kind}, {longs}")
 
 
+def _host_lines(block: Block, hosts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, first byte, hash (of host and lower-case words) and word characters
+    of each line that has words."""
+    words = block.word_hashes(FOLDED)
+    starts, _ = block.lines()
+    begin = np.searchsorted(block.starts, starts)
+    size = np.diff(np.append(begin, len(words)))
+    full = size > 0
+    begin, size, starts = begin[full], size[full], starts[full]
+    owner = np.searchsorted(block.offsets, starts, "right") - 1
+    if not len(begin):
+        return owner, starts, np.zeros(0, np.uint64), starts
+    place = np.arange(len(words)) - np.repeat(begin, size)
+    lines = np.add.reduceat(mixed(words + place.astype(np.uint64)), begin)
+    letters = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
+    chars = np.add.reduceat(letters[block.ends] - letters[block.starts], begin)
+    return owner, starts, mixed(lines ^ hosts.view(np.uint64)[owner]), chars
+
+
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each distinct line of a text: its host and line as one hash,
     the text's hash and the word characters in all such lines."""
     for batch in batches:
         for block in blocks(batch["text"]):
-            words = block.word_hashes(FOLDED)
-            starts, _ = block.lines()
-            begin = np.searchsorted(block.starts, starts)
-            size = np.diff(np.append(begin, len(words)))
-            full = size > 0
-            begin, size, starts = begin[full], size[full], starts[full]
-            if not len(begin):
-                continue
-            place = np.arange(len(words)) - np.repeat(begin, size)
-            lines = np.add.reduceat(mixed(words + place.astype(np.uint64)), begin)
-            letters = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
-            chars = np.add.reduceat(letters[block.ends] - letters[block.starts], begin)
-            owner = np.searchsorted(block.offsets, starts, "right") - 1
             part = {c: batch[c].slice(block.first, len(block)).to_numpy() for c in ("host", "key", "content")}
-            lines = mixed(lines ^ part["host"].view(np.uint64)[owner])
+            owner, _, lines, chars = _host_lines(block, part["host"])
+            if not len(lines):
+                continue
             _, first, where = np.unique(mixed(lines ^ mixed(owner.astype(np.uint64))), return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_pydict(
                 {
@@ -98,15 +106,41 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def boilerplate_chars(docs: DataFrame, host_column: str, min_documents: int, share: float) -> DataFrame:
-    """Word characters of each document (by ``key``) in lines that are over the
-    limits of its host.
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the lines whose hashes are in ``_lines`` out of ``text``."""
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        marked = np.flatnonzero(batch["_lines"].is_valid().to_numpy(zero_copy_only=False))
+        part = batch.take(pa.array(marked, pa.int64()))
+        for block in blocks(part["text"]):
+            owner, starts, lines, _ = _host_lines(block, part["_host"].slice(block.first, len(block)).to_numpy())
+            bounds = np.searchsorted(owner, np.arange(len(block) + 1))
+            for k in range(len(block)):
+                own = slice(bounds[k], bounds[k + 1])
+                gone = np.isin(lines[own].view(np.int64), part["_lines"][block.first + k].values.to_numpy())
+                cut = set((starts[own][gone] - block.offsets[k]).tolist())
+                at, left = 0, []
+                for line in block.data[block.offsets[k] : block.offsets[k + 1]].tobytes().split(b"\n"):
+                    if at not in cut:
+                        left.append(line)
+                    at += len(line) + 1
+                texts[marked[block.first + k]] = b"\n".join(left).decode()
+        names = [c for c in batch.schema.names if c not in ("_lines", "_host")]
+        yield pa.RecordBatch.from_arrays([pa.array(texts, batch["text"].type) if c == "text" else batch[c] for c in names], names)
+
+
+def _host(docs: DataFrame, column: str) -> Column:
+    return F.xxhash64(docs[column], docs[column].isNull())
+
+
+def boilerplate_lines(docs: DataFrame, host_column: str, min_documents: int, share: float) -> DataFrame:
+    """The lines of each document (by ``key``) that are over the limits of its
+    host: their hashes, ``common_lines``, and their word characters, ``common_chars``.
 
     Lines compare by their lower-case words. Equal texts count as one
     document, so that copies do not make each other's lines boilerplate.
     """
-    host = F.xxhash64(docs[host_column], docs[host_column].isNull())
-    rows = docs.select("text", row_key(docs).alias("key"), F.xxhash64(docs["text"]).alias("content"), host.alias("host"))
+    rows = docs.select("text", row_key(docs).alias("key"), F.xxhash64(docs["text"]).alias("content"), _host(docs, host_column).alias("host"))
     lines = rows.mapInArrow(_line_batches, "line long, key long, content long, host long, chars long")
     sizes = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     common = (
@@ -114,13 +148,15 @@ def boilerplate_chars(docs: DataFrame, host_column: str, min_documents: int, sha
     )
     # sent to all tasks where few, so that a frequent line's rows stay where they are
     over = cut_lineage(common.join(sizes, "host").where(F.col("n") > share * F.col("documents")).select("line"))
-    return lines.join(broadcast_if_small(over), "line").select("key", "content", "line", "chars").distinct().groupBy("key").agg(F.sum("chars").alias("common_chars"))
+    found = lines.join(broadcast_if_small(over), "line").select("key", "content", "line", "chars").distinct()
+    return found.groupBy("key").agg(F.sum("chars").alias("common_chars"), F.collect_set("line").alias("common_lines"))
 
 
 def judge_documents(
     docs: DataFrame, host_column: str = "source", min_documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE, left_share: float = LEFT_SHARE
 ) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, ``common_chars`` and ``kept``.
+    """One row per document: its counts, ``base_failed``, ``kept``, and
+    ``common_chars`` and ``common_lines`` as in ``boilerplate_lines``.
 
     A document fails at once with under 20 words or with over 30 % of them
     in repeated 8-word runs; null and empty texts do. Of the others, those
@@ -129,7 +165,7 @@ def judge_documents(
     its own). Repeated rows are judged alike.
     """
     counts = text_counts(docs)
-    common = boilerplate_chars(docs, host_column, min_documents, share)
+    common = boilerplate_lines(docs, host_column, min_documents, share)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("word_chars") - F.coalesce("common_chars", F.lit(0))
     return (
@@ -140,6 +176,10 @@ def judge_documents(
     )
 
 
-def keep_good(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, with all columns."""
-    return without_keys(docs, judge_documents(docs, **limits).where(~F.col("kept")))
+def keep_good(docs: DataFrame, host_column: str = "source", **limits) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all columns;
+    ``text`` is without the lines common at the host."""
+    judged = judge_documents(docs, host_column, **limits).where("not kept or common_lines is not null")
+    marks = broadcast_if_small(stored(judged.select(F.col("key").alias("_key"), F.col("kept").alias("_kept"), F.col("common_lines").alias("_lines")).dropDuplicates(["_key"])))
+    kept = docs.join(marks, row_key(docs) == marks["_key"], "left").where(F.coalesce("_kept", F.lit(True)))
+    return kept.select(*[docs[c] for c in docs.columns], "_lines", _host(docs, host_column).alias("_host")).mapInArrow(_without_lines, docs.schema)
