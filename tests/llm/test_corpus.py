@@ -88,6 +88,14 @@ def test_kept_texts_lose_the_lines_common_at_their_host(spark):
     assert left == {k: (f"\n{own(k)}\nlast {k}", "h") for k in range(8)} | {8: ("home news\n" + own(8), None)}
 
 
+def test_lines_are_common_at_hosts_of_any_size(spark):
+    own = lambda k: " ".join(f"w{k}x{j}" for j in range(30))
+    rows = [(k, f"{own(k)}\n\nall rights reserved" if k % 2 else own(k), "small" if k < 20 else "large") for k in range(220)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r["doc_id"]: r["common_chars"] for r in line_rules.judge_documents(docs).collect()}
+    assert judged == {k: 17 * (k % 2) for k in range(220)}
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark):
     chance = random.Random(2)
     rows = [(k, "w " * chance.randint(0, 40), None if k % 10 == 0 else "ab"[k % 10 > 7]) for k in range(600)]

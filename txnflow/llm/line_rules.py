@@ -18,7 +18,7 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 #: A line is boilerplate when more documents of its host hold it than both of these allow.
-LINE_DOCUMENTS = 50
+LINE_DOCUMENTS = 5
 LINE_SHARE = 0.01
 #: A document is depleted when less than this share of its word characters is left.
 LEFT_SHARE = 0.2
