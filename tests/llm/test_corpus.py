@@ -120,6 +120,17 @@ def test_mix_reaches_targets_and_repeats_exactly(spark):
     assert max(first.values()) <= 3 and Counter(mixing.mix_sources(docs.repartition(5)).select("doc_id").collect()) == first
 
 
+def test_a_long_document_does_not_end_a_source(spark):
+    chance = random.Random(3)
+    rows = [(k, f"s{k % 30:02}", 400 if k < 30 else chance.randint(5, 40), chance.getrandbits(62)) for k in range(1200)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, draw long")
+    taken = mixing.with_copies(sized, mixing.plan_mix(sized, mixing.ranked_weights(sized))).collect()
+    for source in {r["source"] for r in taken}:
+        own = [r for r in taken if r["source"] == source]
+        short = own[0]["target"] - sum(r["size"] * r["copies"] for r in own)
+        assert 0 <= short < min(r["size"] for r in own if r["copies"] == r["whole"])
+
+
 def test_shards_have_gapless_slots_and_grow_in_place(docs):
     got = sharding.assign_shards(docs, [1.0, 2.0, 1.0])
     slots = {}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,10 +61,9 @@ def plan_mix(sized: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -> D
 
     ``sized`` has source, size and draw for each document, ``weights`` has
     source and weight. Every document of a source is taken ``whole`` times. The
-    draws order the documents at random; those up to ``last_draw`` are taken
-    once more, as many as fit into the words that the target still needs. One
-    later document, with the draw ``filler``, is the largest that fits into
-    what is left then.
+    draws order the documents at random; some are taken once more, each that
+    fits into the words that the target still needs. ``runs`` tells which: those
+    with a draw above ``after`` and up to ``upto`` and at most ``most`` words.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("size"))
     sources = cut_lineage(sizes.join(weights, sizes["source"].eqNullSafe(weights["source"])).select(sizes["source"], "size", "weight"))
@@ -73,22 +74,30 @@ def plan_mix(sized: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -> D
         .withColumns({"rest": F.col("target") - F.col("whole") * F.col("size"), "key": key(sources)})
     )
     full = sized.where("size > 0")
-    ordered = cut_lineage(running_total(full.select(key(full).alias("key"), "draw", "size"), "key", "draw", "size", "before"))
-    end = F.col("before") + F.col("size")
-    fitting = ordered.join(broadcast_if_small(planned.select("key", "rest")), "key").where(end <= F.col("rest"))
-    extra = fitting.groupBy("key").agg(F.max("draw").alias("last_draw"), F.max(end).alias("filled"))
-    marked = cut_lineage(planned.join(extra, "key", "left").withColumn("gap", F.col("rest") - F.coalesce("filled", F.lit(0))))
-    later = ordered.join(broadcast_if_small(marked.select("key", "gap", "last_draw")), "key").where(
-        (F.col("size") <= F.col("gap")) & (F.col("last_draw").isNull() | (F.col("draw") > F.col("last_draw")))
-    )
-    fillers = later.groupBy("key").agg(F.max(F.struct("size", "draw"))["draw"].alias("filler"))
-    return marked.join(fillers, "key", "left").select("source", F.col("size").alias("source_size"), "target", "whole", "last_draw", "filler")
+    left = full.select(key(full).alias("key"), "draw", "size")
+    gaps = planned.select("key", F.col("rest").alias("most"), F.lit(None).cast("long").alias("after"))
+    runs = []
+    while True:
+        # what is larger than the gap is left out, so that later documents get their turn
+        later = (F.col("size") <= F.col("most")) & (F.col("after").isNull() | (F.col("draw") > F.col("after")))
+        left = cut_lineage(left.join(broadcast_if_small(gaps), "key").where(later))
+        if left.isEmpty():
+            break
+        end = F.col("before") + F.col("size")
+        fitting = running_total(left, "key", "draw", "size", "before").where(end <= F.col("most"))
+        runs.append(cut_lineage(fitting.groupBy("key", "most", "after").agg(F.max("draw").alias("upto"), F.max(end).alias("filled"))))
+        gaps = runs[-1].select("key", (F.col("most") - F.col("filled")).alias("most"), F.col("upto").alias("after"))
+        left = left.select("key", "draw", "size")
+    none = planned.select("key", *[F.lit(None).cast(t).alias(c) for c, t in (("most", "double"), ("after", "long"), ("upto", "long"), ("filled", "long"))]).limit(0)
+    taken = reduce(DataFrame.union, runs, none).groupBy("key").agg(F.collect_list(F.struct("after", "upto", "most")).alias("runs"))
+    return planned.join(taken, "key", "left").select("source", F.col("size").alias("source_size"), "target", "whole", "runs")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Join each document, with source and draw, to its source's plan and add ``copies``."""
+    """Join each document, with source, size and draw, to its source's plan and add ``copies``."""
     plan = broadcast_if_small(plan.withColumnRenamed("source", "_source"))
-    once_more = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)) | F.coalesce(F.col("draw") == F.col("filler"), F.lit(False))
+    within = lambda run: (run["after"].isNull() | (docs["draw"] > run["after"])) & (docs["draw"] <= run["upto"]) & (docs["size"] <= run["most"])
+    once_more = F.coalesce(F.exists("runs", within), F.lit(False))
     return docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).withColumn("copies", F.col("whole") + once_more.cast("int")).drop("_source")
 
 
@@ -102,6 +111,6 @@ def mix_sources(docs: DataFrame, max_epochs: float = 3.0, seed: int = 17, weight
     """
     sized = cut_lineage(docs.select("source", word_count(docs["text"]).alias("size"), draw(docs, seed).alias("draw")))
     plan = cut_lineage(plan_mix(sized, ranked_weights(sized) if weights is None else weights, max_epochs))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", draw(docs, seed).alias("draw"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", word_count(docs["text"]).alias("size"), draw(docs, seed).alias("draw"))
     taken = with_copies(rows, plan).where("copies > 0")
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("row.*")
