@@ -153,6 +153,17 @@ def test_secret_spans(spark):
     assert ("entropy", blob) in got[1] and not any("token" in s or "-" in s for _, s in got[1])
 
 
+def test_keys_are_found_beside_allowed_text(spark):
+    # made-up credentials for the test
+    blob = "q7Zp2Lx9Vb4Nt8Kw3Rj6"
+    joined = [f"{'-' * 8}{blob}", f"{blob}{'=' * 9}{blob}", f"2026-02-03-{blob}", f"1987-06-25-{blob}", f"hooks/example-app/{blob}", f"example-{blob}", f"{blob}/example"]
+    allowed = [f"{blob}EXAMPLEKEY", "123e4567-e89b-12d3-a456-426614174000", "2026-02-03T10-15-22Z-000123"]
+    docs = spark.createDataFrame(list(enumerate(joined + allowed)), "doc_id long, text string")
+    for r in secret_scan.find_secrets(docs).collect():
+        assert any(blob in r["text"][s["start"] : s["end"]] for s in r["secrets"]) == (r["doc_id"] < len(joined)), r["text"]
+        assert r["doc_id"] < len(joined) or not r["secrets"]
+
+
 def test_benchmark_items_are_found_reworded(spark):
     chance = random.Random(6)
     words = ["".join(chance.choices("abcdefgh", k=5)) for _ in range(2000)]

@@ -13,12 +13,11 @@ HEX = r"[0-9a-f]{32,}"
 #: Strings that may hold a key: long, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
-#: Candidates that are never secrets: UUIDs, dates, one repeated character, documented examples.
+#: Never secrets: UUIDs, times, and documented examples. "example" as a word of a path or name says nothing about a key beside it.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"(.)\1{7}",
-    r"(?i)example",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9TZ+_-]*$",
+    r"(?i)(?<![/_=-])example(?![a-z]*[/_=-]+[a-z0-9])",
 )
 WINDOW = 20
 #: Least bits a character in a window, by the characters of the candidate.
@@ -81,24 +80,25 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, window: int
     Places count code points from 0, the end excluded. ``kind`` is an index
     into ``KINDS``. Patterns are matched from the left without overlap. An entropy
     span covers the windows of a candidate string that look random for its
-    class, hexadecimal or mixed, unless an ``allowed`` pattern is found in the
-    candidate. Null and empty texts have none. A column named ``secrets`` is replaced.
+    class, hexadecimal or mixed, unless an ``allowed`` pattern matches the whole
+    candidate or is found in the span. Null and empty texts have none. A column named ``secrets`` is replaced.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     value = lambda span: F.regexp_extract(span["match"], ASSIGN, 2)
-    candidate = lambda span: ~F.array_contains(F.array(*[span["match"].rlike(p) for p in allowed], F.lit(False)), True)
+    matches = lambda word, patterns: F.array_contains(F.array(*[word.rlike(p) for p in patterns], F.lit(False)), True)
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns if c != "secrets"]).alias("row"),
         F.filter(_spans(text, ASSIGN), lambda s: F.length(value(s)) >= 8).alias("assign"),
         F.filter(_spans(text, ACCESS), lambda s: s["end"] - s["start"] >= 16).alias("access"),
         _spans(text, HEX).alias("hex"),
-        F.filter(_spans(text, CANDIDATE), candidate).alias("entropy"),
+        F.filter(_spans(text, CANDIDATE), lambda s: ~matches(s["match"], [f"^(?:{p})$" for p in allowed])).alias("entropy"),
     )
     least = lambda word: F.when(word.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
     entry = lambda start, kind, end: F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-    windows = F.transform("entropy", lambda s: F.struct(s["start"].alias("start"), _random_part(s["match"], window, least(s["match"])).alias("part")))
+    windows = F.transform("entropy", lambda s: F.struct(s["start"].alias("start"), s["match"].alias("match"), _random_part(s["match"], window, least(s["match"])).alias("part")))
+    found = lambda w: F.substring(w["match"], w["part"]["first"] - window + 1, w["part"]["last"] - w["part"]["first"] + window)
     random = F.transform(
-        F.filter(windows, lambda w: w["part"]["first"] > 0),
+        F.filter(windows, lambda w: (w["part"]["first"] > 0) & ~matches(found(w), allowed)),
         lambda w: entry(w["start"] + w["part"]["first"] - window, 3, w["start"] + w["part"]["last"]),
     )
     known = lambda kind: F.transform(KINDS[kind], lambda s: entry(s["start"], kind, s["end"]))
