@@ -176,3 +176,11 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + length, -1)
     return np.cumsum(edges[:-1]) > 0
+
+
+def joined_words(block: Block, keep: np.ndarray) -> pa.Array:
+    """Each text of the block as its words that are flagged in ``keep``, with single spaces."""
+    held = block.data.tobytes()
+    words = [held[a:b] for a, b in zip(block.starts[keep].tolist(), block.ends[keep].tolist())]
+    ends = np.concatenate(([0], np.cumsum(keep)))[block.word_offsets].tolist()
+    return pa.array([b" ".join(words[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
