@@ -2,15 +2,19 @@
 
 import datetime as dt
 import random
-from decimal import Decimal
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, spark_rows
-from txnflow.operators import chains, history, risk
+from txnflow.functions.time import utc_date
+from txnflow.operators import alert_queue, chains, history, risk
 from txnflow.plans import investigations
-from txnflow.plans.batch import transfers
+from txnflow.plans.batch import rates, transfers
 from txnflow.schema import TYPED_FIELDS, TYPED_SCHEMA
+from txnflow.sources.star import StarSchema
 
 START = dt.datetime(2026, 2, 3, tzinfo=dt.timezone.utc)
 
@@ -77,3 +81,80 @@ def test_risk_of_ten_rounds(spark):
         assert {a: r["risk"] for a, r in got.items()} == pytest.approx(now, abs=1e-12)
         assert {a: r["transfers"] for a, r in got.items()} == {a: times * sum(x == a for x, _, _ in sides) for a in own}
     assert spark_rows(risk.spread_risk(table.limit(0)), ["bank"]) == []
+
+
+def test_alerts_learn_from_earlier_days_only(spark, sf001):
+    lake = transfers(spark, sf001)
+    queue = alert_queue.alert_queue(lake).collect()
+    later = {r["day"] for r in queue}
+    days = lake.where("Timestamp is not null").groupBy(utc_date("Timestamp").alias("day")).count().orderBy("day").collect()
+    assert later == {r["day"] for r in days[7:]}
+    for day in days[7:]:
+        scores = [r["score"] for r in sorted(queue, key=lambda r: r["rank"]) if r["day"] == day["day"]]
+        assert len(scores) == -(-day["count"] // 50) and scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1
+        assert sorted(r["rank"] for r in queue if r["day"] == day["day"]) == list(range(1, len(scores) + 1))
+    caught = sum(bool(r["Is_Laundering"]) for r in queue)
+    assert caught >= 0.5 * lake.where("Is_Laundering").where(utc_date("Timestamp") >= min(later)).count() > 5
+    cut = sorted(later)[3]
+    changed = lake.withColumn("Is_Laundering", F.when(utc_date("Timestamp") >= cut, F.rand(1) < 0.5).otherwise(F.col("Is_Laundering")))
+    score = lambda table: Counter((r["day"], r["score"]) for r in alert_queue.score_days(table).collect() if r["day"] <= cut)
+    assert score(lake) == score(changed)
+
+
+def test_later_loads_keep_account_keys(spark, odd, scratch):
+    star, lake = StarSchema(spark, scratch), transfers(spark, odd)
+    first = F.pmod(F.xxhash64(*TYPED_FIELDS), F.lit(3)) > 0
+    star.load(lake.where(first), 1)
+    old = {r["account_key"]: r[1:] for r in star.accounts().collect()}
+    for _ in range(2):  # the second time replaces the load
+        star.load(lake.where(~first), 2)
+    new = {r["account_key"]: r[1:] for r in star.accounts().collect()}
+    assert old.items() <= new.items() and len(new) == star.accounts().count() == len(set(new.values()))
+    keys = {account: key for key, account in new.items()}
+    want = Counter((r[0], keys[r[1], r[2] or None], keys[r[3], r[4] or None], *r[5:]) for r in lake.collect())
+    got = star.transfers().select("Timestamp", "payer_key", "payee_key", *TYPED_FIELDS[5:]).collect()
+    assert Counter(map(tuple, got)) == want
+    seen = star.account_activity().collect()
+    assert sum(r["paid"] for r in seen) == sum(r["received"] for r in seen) == lake.count()
+
+
+def test_euro_values_by_hand(spark, odd):
+    lake, table = transfers(spark, odd).collect(), rates(spark, odd).collect()
+    cents = Decimal("0.01")
+
+    def rate(currency, time):
+        day = None if time is None else time.astimezone(dt.timezone.utc).date()
+        known = [(r["rate_date"], r["published_at"], r["eur_per_unit"]) for r in table if r["currency"] == currency and day and r["rate_date"] <= day]
+        return max(known)[2] if known else None
+
+    exposure_, profile, near = {}, {}, {}
+    for r in lake:
+        for side, bank, account, amount, currency in (("paid", r[1], r[2], r[7], r[8]), ("received", r[3], r[4], r[5], r[6])):
+            eur = rate(currency, r[0])
+            if r[0] is not None and bank is not None:
+                key = r[0].astimezone(dt.timezone.utc).date(), bank, currency
+                sums = exposure_.setdefault(key, {"paid": Decimal(0), "received": Decimal(0), "rate": eur})
+                sums[side] += amount or 0
+            if bank is not None and account:
+                value = None if amount is None or eur is None else amount * eur
+                profile.setdefault((bank, account), {"paid": [], "received": []})[side].append((r[10], r[0], value))
+                if side == "paid" and r[0] is not None and value is not None and 8000 <= value < 10000:
+                    near.setdefault((bank, account), []).append((r[0], value))
+    euro = lambda x, by: None if by is None else (x * by).quantize(cents, ROUND_HALF_UP)
+    got = investigations.daily_currency_exposure(spark, odd).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in got} == {
+        k: (v["paid"], v["received"], euro(v["paid"], v["rate"]), euro(v["received"], v["rate"])) for k, v in exposure_.items()
+    } and len(got) == len(exposure_)
+    share = lambda flags: sum(flags) / len(flags) if flags else None
+    hour = lambda time: time.astimezone(dt.timezone.utc).hour
+
+    def shares(rows):
+        yield len(rows)
+        yield share([bad for bad, _, _ in rows if bad is not None])
+        yield share([hour(time) < 6 for _, time, _ in rows if time is not None])
+        yield share([value >= 10000 for _, _, value in rows if value is not None])
+
+    got = investigations.account_risk_profile(spark, odd).collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == {k: (*shares(v["paid"]), *shares(v["received"])) for k, v in profile.items()}
+    again = [v.quantize(cents, ROUND_HALF_UP) for x in near.values() for k, (t, v) in enumerate(x) if any(abs(t - s) <= dt.timedelta(days=1) for j, (s, _) in enumerate(x) if j != k)]
+    assert sorted(r["value_eur"] for r in investigations.structured_payments(spark, odd).collect()) == sorted(again)

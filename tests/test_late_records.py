@@ -12,7 +12,7 @@ from txnflow.operators.records import watermark_drop_report
 from txnflow.functions.time import utc_date, utc_hour_of_day
 from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA, RECORD_SCHEMA
 from txnflow.sources.topic import read_records_stream
-from txnflow.sources.warehouse import JdbcFactWarehouse
+from txnflow.sources.warehouse import FactWarehouse, JdbcFactWarehouse
 from txnflow.streaming import jobs, serve
 from txnflow.tables import table_path
 
@@ -102,15 +102,33 @@ def test_bank_totals_in_euro_by_hand(spark):
     }
 
 
+class Found:
+    def __init__(self, found):
+        self.next = lambda: found
+
+
+class Connection:
+    """Stands in for a JDBC connection to a database with the table public.fact_transaction."""
+
+    def getMetaData(self):
+        return self
+
+    def getTables(self, catalog, schema, table, kinds):
+        return Found((schema, table) == ("public", "fact_transaction"))
+
+    def close(self):
+        pass
+
+
 class MemoryWarehouse(JdbcFactWarehouse):
-    """The database warehouse with a list in place of the connection and the writer."""
+    """The database warehouse with a list in place of the table and the writer."""
 
-    def __init__(self, spark, rows=()):
-        super().__init__(spark, "jdbc:none", "facts")
+    def __init__(self, spark, rows=(), table="public.fact_transaction"):
+        super().__init__(spark, "jdbc:none", table)
         self.rows, self.calls = list(rows), []
 
-    def table_exists(self):
-        return bool(self.rows)
+    def _connect(self):
+        return Connection()
 
     def _execute(self, sql, params):
         self.calls.append("delete")
@@ -139,6 +157,22 @@ def test_fact_stream_loads_a_database(spark, scratch):
     assert len(warehouse.rows) == 2 and warehouse.calls[-2:] == ["delete", "append"]
 
 
+def test_tables_are_found_in_their_schema(spark):
+    names = ["public.fact_transaction", "PUBLIC.FACT_TRANSACTION", '"public"."fact_transaction"', "fact_transaction", "other.fact_transaction", "public.other"]
+    assert [MemoryWarehouse(spark, table=name).table_exists() for name in names] == [True] * 3 + [False] * 3
+
+
+def test_a_new_checkpoint_keeps_the_facts(spark, scratch):
+    warehouse, topic = FactWarehouse(spark, f"{scratch}/facts"), Topic(spark, f"{scratch}/topic")
+    topic.drop([message("2026/02/02 10:05"), message("2026/02/02 15:00")])
+    bases = []
+    for checkpoint in ("first", "first", "second"):
+        query, base = jobs.start_fact_ingest(spark, read_records_stream(spark, topic.path), warehouse, f"{scratch}/{checkpoint}", partitions=2)
+        query.awaitTermination()
+        bases.append(base)
+    assert bases[0] == bases[1] < bases[2] and [r["count"] for r in warehouse.read().collect()] == [1, 1]
+
+
 def test_a_served_job_keeps_running(spark, scratch):
     topic = Topic(spark, f"{scratch}/topic")
     topic.drop([message("2026/02/02 10:05")])

@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.plans import batch, loads, ml, streams
+from txnflow.plans import batch, investigations, loads, ml, streams
 
-MODULES = (batch, loads, streams, ml)
+MODULES = (batch, investigations, loads, streams, ml)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.operators import chains, history, risk
-from txnflow.plans.batch import transfers
+from txnflow.operators import alert_queue, chains, exposure, history, risk
+from txnflow.plans.batch import rates, transfers
 
 
 def transfer_history_features(spark: SparkSession, root: str) -> DataFrame:
@@ -21,3 +21,23 @@ def layering_chains(spark: SparkSession, root: str) -> DataFrame:
 def laundering_risk_spread(spark: SparkSession, root: str) -> DataFrame:
     """Accounts by how close they are to labelled laundering in the network."""
     return risk.spread_risk(transfers(spark, root))
+
+
+def laundering_alert_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's most suspicious two percent of transfers, by what earlier days' labels taught."""
+    return alert_queue.alert_queue(transfers(spark, root))
+
+
+def account_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Laundering, night-hour and large-amount shares of each account as payer and payee."""
+    return exposure.account_risk_profile(transfers(spark, root), rates(spark, root))
+
+
+def daily_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Money that each bank pays and receives per day and currency, with its euro value."""
+    return exposure.daily_currency_exposure(transfers(spark, root), rates(spark, root))
+
+
+def structured_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments just below the reporting limit whose payer makes another one within a day."""
+    return exposure.structured_payments(transfers(spark, root), rates(spark, root))

@@ -17,6 +17,7 @@ from txnflow.plans.batch import transfers
 from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, TYPED_FIELDS
 from txnflow.sources import lake, totals_store
 from txnflow.sources.csv import write_transfer_csv
+from txnflow.sources.star import StarSchema
 from txnflow.sources.topic import dedupe_records, line_messages, write_records
 from txnflow.sources.warehouse import FactWarehouse
 from txnflow.tables import (
@@ -26,6 +27,7 @@ from txnflow.tables import (
     WAREHOUSE_FACTS,
     cut_lineage,
     read_table,
+    stored,
     work_dir,
 )
 
@@ -171,9 +173,9 @@ def load_fact_batches(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or work_dir(spark, "warehouse")
     wh = _warehouse_from_table(spark, root, f"{out}/facts")
-    batches = fact_batches(spark, root)
-    quality.batch_report(batches).write.mode("overwrite").parquet(f"{out}/reports")
-    wh.load(quality.validate_batch(batches))
+    batches = stored(quality.prepare_fact_batch(quality.distinct_batch_rows(fact_batches(spark, root))))
+    quality.validation_report(batches).write.mode("overwrite").parquet(f"{out}/reports")
+    wh.load(quality.apply_flags(batches))
     return wh.read()
 
 
@@ -189,7 +191,15 @@ def backfill_facts(spark: SparkSession, root: str, out: str | None = None) -> Da
     top = wh.max_batch_id()
     bid = 0 if top is None else int(top) + 1
     facts = win.fact_rows(win.hourly_pair_counts(transfers(spark, root)))
-    stamped = quality.stamp_batch(facts, bid)
+    stamped = stored(quality.stamp_batch(facts, bid))
     quality.validation_report(stamped).write.mode("overwrite").parquet(f"{out}/reports")
     wh.load(quality.apply_flags(stamped))
-    return wh.read().where(F.col("batch_id") == bid)
+    return wh.batches().where(F.col("batch_id") == bid)
+
+
+def load_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the account dimension and the transfer fact from the lake; returns the
+    dimension with what the facts say of each account."""
+    star = StarSchema(spark, out or work_dir(spark, "star"))
+    star.load(transfers(spark, root), load=1)
+    return star.account_activity()

@@ -4,66 +4,66 @@
 or repeat, so an upsert on them is unsafe.  The load instead replaces every
 row of the batch's ``batch_id``: delete, then append.
 
-:class:`FactWarehouse` keeps the table as Parquet partitioned by
-``batch_id`` and performs the replacement with a dynamic partition
-overwrite, so only the partitions of the loaded ids are rewritten and a
-retried batch replaces its earlier rows.  :class:`JdbcFactWarehouse` does
-the same against a database table over JDBC.
+:class:`FactWarehouse` keeps the table as Parquet.  Whatever was stored at once is one
+plain folder; batches loaded since have a folder each, which a retried batch
+overwrites, and hide earlier rows of their ids.  :class:`JdbcFactWarehouse` does the same
+against a database table over JDBC.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnflow.operators.joins import broadcast_if_small
 from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA
 from txnflow.tables import has_data
 
 
-BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
-
-
 class FactWarehouse:
-    """Fact table stored as Parquet, one folder per ``batch_id``."""
+    """Fact table stored as Parquet: ``stored`` rows, and ``batches`` loaded since."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    def is_empty(self) -> bool:
-        return not has_data(self.spark, self.path)
+        self.path = path.rstrip("/")
 
     def replace_all(self, facts: DataFrame) -> None:
-        """Write the whole table, for a first load or a restore."""
-        self._write(facts, dynamic=False)
+        """Write the whole table at once, into a warehouse without batches.
+
+        Files then follow the rows' number, not that of the batches. To merge the batches of a warehouse
+        that has many, write what it holds to a new one: ``FactWarehouse(spark, new).replace_all(old.read())``.
+        """
+        if has_data(self.spark, f"{self.path}/batches"):
+            raise ValueError("the warehouse holds batches; write the table to a new folder")
+        facts.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/stored")
 
     def load(self, facts: DataFrame) -> None:
         """Replace all rows of every ``batch_id`` present in ``facts``."""
-        self._write(facts, dynamic=True)
-
-    def _write(self, facts: DataFrame, dynamic: bool) -> None:
-        # Rebalance on batch_id: rows of a batch go together, but adaptive
-        # execution splits a large batch over several tasks (a backfill is
-        # one batch) and merges small ones, so files stay sized.
+        # Rows of a batch go together, but adaptive execution splits a large batch
+        # over several tasks (a backfill is one batch) and merges small ones.
         out = facts.select(*FACT_COLUMNS).hint("rebalance", "batch_id")
-        writer = out.write.mode("overwrite").partitionBy("batch_id")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        out.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/batches")
 
-    def read(self) -> DataFrame:
-        if self.is_empty():
+    def _part(self, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        if not has_data(self.spark, path):
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+    def batches(self) -> DataFrame:
+        """Rows of the batches loaded since the table was stored."""
+        return self._part("batches")
+
+    def read(self) -> DataFrame:
+        batches = self.batches()
+        # read from the folders' names alone
+        loaded = broadcast_if_small(batches.select(F.col("batch_id").alias("_loaded")).distinct())
+        old = self._part("stored")
+        return old.join(loaded, old["batch_id"] == loaded["_loaded"], "left_anti").union(batches)
 
     def max_batch_id(self) -> int | None:
-        """Largest stored ``batch_id``, taken from the partition folder names
-        of the table's files (a listing; no data is read)."""
-        if self.is_empty():
-            return None
-        ids = [int(m.group(1)) for m in (BATCH_DIR.search(f) for f in self.read().inputFiles()) if m]
-        return max(ids) if ids else None
+        """Largest stored ``batch_id``."""
+        return self._part("stored").select("batch_id").union(self.batches().select("batch_id")).agg(F.max("batch_id")).first()[0]
 
 
 class JdbcFactWarehouse:
@@ -81,7 +81,8 @@ class JdbcFactWarehouse:
         self.table = table
         self.properties = dict(properties or {})
 
-    def _execute(self, sql: str, params: list[int]) -> None:
+    def _connect(self):
+        """A JDBC connection, with the driver class registered if one is named."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -89,7 +90,10 @@ class JdbcFactWarehouse:
                 props.setProperty(k, v)
         if "driver" in self.properties:
             jvm.java.lang.Class.forName(self.properties["driver"])
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _execute(self, sql: str, params: list[int]) -> None:
+        conn = self._connect()
         try:
             stmt = conn.prepareStatement(sql)
             try:
@@ -102,17 +106,13 @@ class JdbcFactWarehouse:
             conn.close()
 
     def table_exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            if k != "driver":
-                props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        """Whether the database has the table; a name like ``public.facts`` is sought in that schema."""
+        schema, _, table = self.table.replace('"', "").rpartition(".")
+        conn = self._connect()
         try:
             meta = conn.getMetaData()
-            for name in (self.table, self.table.upper(), self.table.lower()):
-                rs = meta.getTables(None, None, name, None)
-                if rs.next():
+            for case in (str, str.upper, str.lower):
+                if meta.getTables(None, case(schema.rpartition(".")[2]) or None, case(table), None).next():
                     return True
             return False
         finally:
