@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
 #: Strings that may hold a key: long, with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 #: Never secrets: UUIDs, times, and documented examples. "example" as a word of a path or name says nothing about a key beside it.
 ALLOWED = (
@@ -20,6 +21,8 @@ ALLOWED = (
     r"(?i)(?<![/_=-])example(?![a-z]*[/_=-]+[a-z0-9])",
 )
 WINDOW = 20
+#: Windows of a candidate that are looked at together, so that long strings take no more time for each character.
+PIECE = 100
 #: Least bits a character in a window, by the characters of the candidate.
 HEX_BITS = 3.0
 MIXED_BITS = 3.8
@@ -49,29 +52,45 @@ def _spans(text: Column, pattern: str) -> Column:
 def _random_part(word: Column, window: int, least: Column) -> Column:
     """First and last end of the windows with at least ``least`` bits a character.
 
+    The word is cut into pieces of ``PIECE`` windows, each long enough to hold them whole.
+    """
+    pieces = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    place = lambda part, k, name: F.when(part[name] > 0, part[name] + k * PIECE)
+
+    def ends(piece: Column, k: Column) -> Column:
+        return F.transform(F.array(_random_windows(piece, window, least)), lambda part: F.struct(place(part, k, "first").alias("first"), place(part, k, "last").alias("last")))
+
+    most = lambda found: F.struct(F.coalesce(F.array_min(found["first"]), F.lit(0)).alias("first"), F.coalesce(F.array_max(found["last"]), F.lit(0)).alias("last"))
+    # a lambda over one element holds a value that is used twice
+    return F.get(F.transform(F.array(F.flatten(F.transform(pieces, ends))), most), F.lit(0))
+
+
+def _random_windows(word: Column, window: int, least: Column) -> Column:
+    """First and last end of the random windows of a short word; 0 if there are none.
+
     The sum of n * log2(n) over the characters' counts gives a window's
-    entropy. One step moves the window by a character and changes only the
-    terms of the character that leaves and the one that enters.
+    entropy. When the window moves by a character, only the terms of the one that leaves and
+    the one that enters change: by how often each stands in the rest of the window.
     """
-    term = lambda n: n * F.log2(F.greatest(n, F.lit(1)))
-    count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def step(state: Column, i: Column) -> Column:
-        old = F.substring(word, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaves = F.substring(word, i - window, F.lit(1))
-        rest = F.when(i > window, F.substring(old, 2, window)).otherwise(old)
-        enters = F.substring(word, i, F.lit(1))
-        gone = F.when(i > window, term(count(old, leaves)) - term(count(old, leaves) - 1)).otherwise(0.0)
-        total = state["sum"] - gone + term(count(rest, enters) + 1) - term(count(rest, enters))
-        high = (i >= window) & (F.log2(F.lit(float(window))) - total / window >= least)
+    term = lambda n: n * log2(n) if n else 0.0
+    change = F.array(*[F.lit(term(n + 1) - term(n)) for n in range(window)])
+    char = lambda i: F.substring(word, i, F.lit(1))
+    often = lambda i, start, size: F.get(change, size - F.length(F.replace(F.substring(word, start, size), char(i), F.lit(""))))
+    enters = lambda i: often(i, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+    leaves = lambda i: F.when(i > window, often(i - window, i - window + 1, F.lit(window - 1))).otherwise(0.0)
+
+    def step(state: Column, moved: Column) -> Column:
+        i, total = state["i"] + 1, state["sum"] + moved
+        high = (i >= window) & (log2(window) - total / window >= least - 1e-9)
         return F.struct(
+            i.alias("i"),
             total.alias("sum"),
             F.when(high & (state["first"] == 0), i).otherwise(state["first"]).alias("first"),
             F.when(high, i).otherwise(state["last"]).alias("last"),
         )
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("first"), F.lit(0).alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step)
+    start = F.struct(F.lit(0).alias("i"), F.lit(0.0).alias("sum"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    return F.aggregate(F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: enters(i) - leaves(i)), start, step)
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, window: int = WINDOW) -> DataFrame:
