@@ -19,11 +19,15 @@ BUCKETS = 1 << 18
 #: Benchmark items, and characters in them, that are searched for in one pass over the documents.
 ITEMS = 2_000
 ITEM_CHARS = 1 << 19
-#: Dimensions of a latent space, and the most passages in it: with more, even equal passages would not reach ``MIN_COSINE``.
-RANK = 256
+#: Passages that share a latent space, and its dimensions.
+SPACE_PASSAGES, RANK = 256, 128
 #: Passage lengths in words; each item is compared with passages of about its own length.
 LENGTHS = (8, 16, 32, 64)
-MIN_COSINE = 0.4
+#: Least cosine of a candidate, and least share of its weight in words that the space knows. Items with
+#: two fifths of their words replaced, the rarest ones first, still reach both.
+MIN_COSINE, MIN_KNOWN = 0.5, 0.25
+#: Passages that are placed in a latent space at a time.
+PIECE = 8192
 #: Share of an item's words that a document must hold in order, with its answer and without.
 MIN_SHARE, MIN_SHARE_ALONE = 0.6, 0.8
 
@@ -54,7 +58,7 @@ def document_counts(docs: DataFrame) -> np.ndarray:
 @dataclass
 class Space:
     """A latent space: the row of each word bucket in ``words`` (-1 for none), the
-    words' vectors, and for each length the passages' items and vectors."""
+    weighed words' vectors, and for each length the passages' items and vectors of length 1."""
 
     place: np.ndarray
     words: np.ndarray
@@ -83,7 +87,7 @@ def _passages(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _right_vectors(passages: DataFrame, width: int, rank: int, rounds: int = 3, seed: int = 3) -> np.ndarray:
-    """Leading right singular vectors of a sparse matrix, by randomised iteration.
+    """Leading right singular vectors of a sparse matrix over their values, by randomised iteration.
 
     ``passages`` has a row of the matrix in each row: columns and values. Each
     round multiplies the matrix and its transpose by a thin basis, summed over
@@ -108,11 +112,16 @@ def _right_vectors(passages: DataFrame, width: int, rank: int, rounds: int = 3,
         basis = np.linalg.qr(product(np.linalg.qr(basis)[0]))[0]
     inner = basis.T @ product(basis)
     values, turn = np.linalg.eigh((inner + inner.T) / 2)
-    return basis @ turn[:, values > values.max() * 1e-9] if len(values) else basis
+    sure = values > values.max(initial=0) * 1e-3
+    return basis @ turn[:, sure] / np.sqrt(values[sure])
 
 
-def _latent_space(spark, cut: Sequence[tuple[int, int, np.ndarray]], weights: np.ndarray) -> Space:
-    """The space that passages (item, length, words) span, with a dimension for each."""
+def _latent_space(spark, cut: Sequence[tuple[int, int, np.ndarray]], weights: np.ndarray, rank: int) -> Space:
+    """The space of the ``rank`` strongest patterns of words in passages (item, length, words).
+
+    All patterns count alike in it, so that what most passages of a language share does not make them
+    near. Vectors are scaled to length 1 within the space: a verbatim copy has cosine 1 there, however many passages there are.
+    """
     known = np.unique(_buckets(np.concatenate([part for _, _, part in cut])))
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
@@ -120,16 +129,17 @@ def _latent_space(spark, cut: Sequence[tuple[int, int, np.ndarray]], weights: np
     for _, _, part in cut:
         at, n = np.unique(place[_buckets(part)], return_counts=True)
         value = n * weights[known[at]]
-        sparse.append((at.tolist(), (value / max(np.linalg.norm(value), 1e-9)).tolist()))
-    space = _right_vectors(spark.createDataFrame(sparse, "columns array<int>, values array<double>"), len(known), len(cut))
+        sparse.append((at.tolist(), (value / np.linalg.norm(value)).tolist()))
+    space = _right_vectors(spark.createDataFrame(sparse, "columns array<int>, values array<double>"), len(known), min(rank, len(cut)))
     vectors = np.array([np.asarray(x) @ space[np.asarray(at)] for at, x in sparse])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
     lengths, owners = np.array([n for _, n, _ in cut]), np.array([i for i, _, _ in cut])
     passages = {n: (owners[lengths == n], vectors[lengths == n].astype(np.float32)) for n in LENGTHS if (lengths == n).any()}
-    return Space(place, space.astype(np.float32), passages)
+    return Space(place, (space * weights[known, None]).astype(np.float32), passages)
 
 
 def index_items(spark, rows: list, weights: np.ndarray, rank: int) -> Items:
-    """Place benchmark rows (item_id, text, answer) in latent spaces of up to ``rank`` passages."""
+    """Place benchmark rows (item_id, text, answer) in latent spaces of up to ``rank`` dimensions."""
     texts = pa.array([r["text"] for r in rows], pa.string())
     answers = pa.array([r["answer"] for r in rows], pa.string())
 
@@ -140,7 +150,7 @@ def index_items(spark, rows: list, weights: np.ndarray, rank: int) -> Items:
     # an item without an answer of its own is known by its last words
     answers = [a if len(a) else w[-3:] for a, w in zip(answers, words)]
     cut = [(i, length, part) for i, w in enumerate(words) if len(w) for length, part in _passages(w)]
-    return Items([r["item_id"] for r in rows], words, answers, weights, [_latent_space(spark, part, weights) for part in batched(cut, rank)])
+    return Items([r["item_id"] for r in rows], words, answers, weights, [_latent_space(spark, part, weights, rank) for part in batched(cut, SPACE_PASSAGES)])
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -158,12 +168,16 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
 
 
 def _near_passages(block: Block, hashes: np.ndarray, weights: np.ndarray, space: Space, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """Text, item, first and last word and cosine of passages like an item's."""
+    """Text, item, first and last word and cosine of passages like an item's.
+
+    A passage's vector is the difference of two running sums over the words that the space knows.
+    """
     buckets = _buckets(hashes)
-    weight = weights[buckets]
     known = space.place[buckets]
-    square = np.concatenate(([0], np.cumsum(weight**2)))
-    held = np.concatenate(([0], np.cumsum(np.where(known >= 0, weight**2, 0))))
+    square = weights[buckets] ** 2
+    total = np.concatenate(([0], np.cumsum(square)))
+    held = np.concatenate(([0], np.cumsum(np.where(known >= 0, square, 0))))
+    real = np.flatnonzero(known >= 0)
     offsets = block.word_offsets
     for length, (owners, vectors) in space.passages.items():
         step = length // 4
@@ -171,22 +185,18 @@ def _near_passages(block: Block, hashes: np.ndarray, weights: np.ndarray, space:
         rows = np.repeat(np.arange(len(block)), counts)
         first = offsets[rows] + step * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
         last = np.minimum(first + length, offsets[rows + 1])
-        norm = square[last] - square[first]
-        # words that no item has add nothing to a product
-        likely = np.flatnonzero((held[last] - held[first] >= min_cosine**2 / 2 * norm) & (norm > 0))
-        for part in np.array_split(likely, len(likely) // 2048 + 1):
-            sizes = last[part] - first[part]
+        begin, end = np.searchsorted(real, first), np.searchsorted(real, last)
+        likely = (end > begin) & (held[last] - held[first] >= MIN_KNOWN * (total[last] - total[first]))
+        for start in range(0, len(rows), PIECE):
+            part = start + np.flatnonzero(likely[start : start + PIECE])
             if not len(part):
                 continue
-            begin = np.cumsum(sizes) - sizes
-            at = np.arange(sizes.sum()) + np.repeat(first[part] - begin, sizes)
-            latent = np.zeros((len(part), space.words.shape[1]), np.float32)
-            real = known[at] >= 0
-            owner = np.repeat(np.arange(len(part)), sizes)[real]
-            terms = space.words[known[at[real]]] * weight[at[real], None].astype(np.float32)
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
-            latent[owner[starts]] = np.add.reduceat(terms, starts)
-            cosine = latent @ vectors.T / np.sqrt(norm[part])[:, None]
+            base = begin[part[0]]
+            sums = np.zeros((end[part].max() - base + 1, space.words.shape[1]), np.float32)
+            np.cumsum(space.words[known[real[base : base + len(sums) - 1]]], axis=0, out=sums[1:])
+            latent = sums[end[part] - base] - sums[begin[part] - base]
+            latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
+            cosine = latent @ vectors.T
             for w, v in zip(*np.nonzero(cosine >= min_cosine)):
                 yield int(rows[part[w]]), int(owners[v]), int(first[part[w]]), int(last[part[w]]), min(float(cosine[w, v]), 1.0)
 
@@ -248,16 +258,16 @@ def _passes(rows: Iterable, most: int) -> Iterator[list]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, items_per_pass: int = ITEMS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, also reworded.
 
-    Words weigh by how few of all documents have them. The benchmark's
-    passages span latent spaces of up to ``rank`` dimensions; passages of every
-    document whose cosine with an item's is high are candidates. A candidate
+    Words weigh by how few of all documents have them. The strongest patterns of words in the
+    benchmark's passages span latent spaces of up to ``rank`` dimensions; passages of every
+    document whose cosine with an item's is high there are candidates. A candidate
     counts if it has most of the item's words in the item's order, and the
     answer's too unless nearly all of the item is there. The ``answer`` column
     of ``benchmark`` is optional; an item's last three words stand in for it.
 
     Returns doc_id, key, item_id, share, cosine and answer_found. Large benchmarks
     take one pass over the documents for each ``items_per_pass`` items, or fewer long ones. Items and
-    documents without words match nothing; repeated rows match alike.
+    documents without words match nothing. Repeated rows, and items with equal texts, match alike, each on its own.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", row_key(docs).alias("key"), "text")
