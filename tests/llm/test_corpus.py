@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -223,3 +224,38 @@ def test_classifiers_learn_and_score_every_text(spark):
 def test_stages_take_empty_and_odd_tables(spark, docs, empty, sf001, name, stage):
     assert stage(spark, empty, sf001).count() == 0
     assert set(docs.columns) - {"shard"} <= set(stage(spark, docs, sf001).columns)
+
+
+def test_reworded_items_are_candidates_of_every_kind(spark):
+    """At least nine in ten of the items that the comparison in order accepts, for each kind of rewording."""
+    chance = random.Random(11)
+    words = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(4000)]
+    fill = lambda n: chance.choices(words, [1 / (k + 3) for k in range(len(words))], k=n)
+    items = [fill(chance.randint(15, 60)) for _ in range(300)]
+
+    def replaced(item, share, rarest):
+        order = sorted(range(len(item) - 3), key=(lambda k: -words.index(item[k])) if rarest else (lambda k: chance.random()))
+        gone = set(order[: int(share * len(item))])
+        return [fill(1)[0] if k in gone else w for k, w in enumerate(item)]
+
+    kinds = {
+        "any words": lambda item: replaced(item, 0.35, False),
+        "rarest words": lambda item: replaced(item, 0.35, True),
+        "inserted": lambda item: [x for w in item for x in ([w] + fill(1) if chance.random() < 0.5 else [w])],
+        "deleted": lambda item: [w for k, w in enumerate(item) if k >= len(item) - 3 or chance.random() < 0.75],
+    }
+    rows = [((kind, k), " ".join(fill(60) + change(item) + fill(70))) for kind, change in kinds.items() for k, item in enumerate(items)]
+    docs = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    for kind in kinds:
+        accepted = caught = 0
+        for n, ((of, k), text) in enumerate(rows):
+            if of != kind:
+                continue
+            near, item = text.split()[60:-70], items[k]
+            places = {w: p for p, w in enumerate(dict.fromkeys(item + near))}
+            common = lambda part: decontamination.common_subsequence(*(np.array([places[w] for w in x]) for x in (part, near))) / len(part)
+            if common(item) >= 0.6 and common(item[-3:]) == 1:
+                accepted, caught = accepted + 1, caught + ((n, k) in found)
+        assert caught >= 0.9 * accepted > 100, (kind, caught, accepted)

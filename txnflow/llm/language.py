@@ -25,13 +25,25 @@ PARENT_PAGES = 5.0
 #: Most languages that are told apart.
 MAX_LANGUAGES = 200
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|noscript|template)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: Comments and raw text, which end with the page if nothing closes them, and other tags.
+_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_TAG = re.compile(r"<[^<>]*>")
 _ENTITY = re.compile(r"&#?\w+;")
+#: Elements that hold no text of the page itself, with the pattern that closes them.
+_ASIDE = [(re.compile(rf"<{name}\b.*?</{name}\s*>", re.S | re.I), re.compile(rf"</{name}\s*>", re.I)) for name in ("nav", "noscript", "template")]
 
 
 def visible_text(html: str | None) -> str:
-    """What a reader sees of a page: no markup, scripts, styles, menus or comments."""
-    return _ENTITY.sub(" ", _HIDDEN.sub(" ", html)) if html else ""
+    """What a reader sees of a page: no markup, scripts, styles, menus or comments.
+
+    The time grows with the page's length, whatever its markup leaves open.
+    """
+    text = _RAW.sub(" ", html or "")
+    for element, close in _ASIDE:
+        # beyond the last closing tag nothing can match
+        end = max((m.end() for m in close.finditer(text)), default=0)
+        text = element.sub(" ", text[:end]) + text[end:]
+    return _ENTITY.sub(" ", _TAG.sub(" ", text))
 
 
 def _grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +74,14 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> TextModel:
-    """Learn n-gram frequencies from up to ``max_labelled`` documents with a ``lang``."""
+    """Learn n-gram frequencies from up to ``max_labelled`` documents with a ``lang``.
+
+    Without any, the model knows no language.
+    """
     known = docs.where("lang is not null and lang != ''")
     languages = sorted(r[0] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
     if not languages:
-        raise ValueError("no document has a language to learn from")
+        return TextModel([], np.zeros((0, BUCKETS)))
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
     texts = labelled_texts(docs, known.select("doc_id", place.alias("label")).where("label >= 0"), max_labelled)
 
@@ -79,10 +94,17 @@ def fit_text_model(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> TextMod
                 np.add.at(out, (labels[block.first + rows], buckets), 1)
         return out
 
-    found = summed(texts, counts) + 0.5
+    found = summed(texts, counts, np.zeros((len(languages), BUCKETS), np.int64)) + 0.5
     return TextModel(languages, np.log(found / found.sum(1, keepdims=True)))
 
 
+def _page_parts(pages: DataFrame) -> DataFrame:
+    """page_id and html of each page with its host and declared language, empty if it has none."""
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    declared = F.lower(F.regexp_extract("html", r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""", 1))
+    return pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(declared, F.lit("")).alias("declared"), "html")
+
+
 def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
     """Address parts, declared language and text log-likelihoods (l0, l1, ...) of each page."""
     shared = pages.sparkSession.sparkContext.broadcast(model)
@@ -96,9 +118,7 @@ def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
                     rows = part.slice(block.first, len(block)).select(["page_id", "host", "declared"])
                     yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, shared.value.likelihoods(block).T)], [*rows.schema.names, *names])
 
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.lower(F.regexp_extract("html", r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""", 1))
-    rows = pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(declared, F.lit("")).alias("declared"), "html")
+    rows = _page_parts(pages)
     kind = pages.schema["page_id"].dataType.simpleString()
     read = rows.mapInArrow(run, f"page_id {kind}, host string, declared string, {', '.join(f'{n} double' for n in names)}")
     labels = F.split("host", r"\.")
@@ -124,8 +144,13 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
       domain, and these towards those of all pages.
 
     A missing declaration or address is a value like any other. Ties go to the
-    language that comes first by name. Repeated rows are separate pages.
+    language that comes first by name. Repeated rows are separate pages. If the model
+    knows no language, lang, probability and text_lang are null.
     """
+    shown = [F.nullif("declared", F.lit("")).alias("declared_lang"), F.nullif("host", F.lit("")).alias("host")]
+    if not model.languages:
+        none = [F.lit(None).cast(kind).alias(name) for name, kind in (("lang", "string"), ("probability", "double"), ("text_lang", "string"))]
+        return _page_parts(pages).select("page_id", *none, *shown)
     count = range(len(model.languages))
     texts, said = [f"l{k}" for k in count], [f"t{k}" for k in count]
     read = _read_pages(pages, model)
@@ -155,6 +180,5 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         F.element_at(names, best(chances)).alias("lang"),
         F.array_max(F.array(*chances)).alias("probability"),
         F.element_at(names, best(said)).alias("text_lang"),
-        F.nullif("declared", F.lit("")).alias("declared_lang"),
-        F.nullif("host", F.lit("")).alias("host"),
+        *shown,
     )

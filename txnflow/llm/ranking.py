@@ -8,9 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnflow.llm.sample import MAX_LABELLED, labelled_texts, sigmoid
 from txnflow.llm.text import Block, blocks, mixed, run_hashes, shares_value, span_hashes
+from txnflow.tables import stored
 
 #: The score that a document at the quantile gets.
 THRESHOLD = 0.7
@@ -65,18 +67,16 @@ def _features(block: Block) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Centre, scale and weight of each feature, and the scores' threshold and spread."""
+    """Centre, scale and weight of each feature, the share of documents that fail, and the strengths' spread."""
 
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    threshold: float
+    quantile: float
     spread: float
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """Scores from 0 to 1; ``THRESHOLD`` and more from the quantile up."""
-        strength = np.clip((features - self.centre) / self.scale, -8, 8) @ self.weights
-        return sigmoid((strength - self.threshold) / self.spread + np.log(THRESHOLD / (1 - THRESHOLD)))
+    def strength(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.centre) / self.scale, -8, 8) @ self.weights
 
 
 def _feature_rows(column: str):
@@ -97,10 +97,9 @@ def fit_quality(
     In the Bradley-Terry model the good one wins with the probability
     sigmoid(s1 - s0), where a document's strength s is linear in its features.
     So logistic loss on the feature differences gives the weights. Each bad
-    document meets ``pairs`` good ones and the reverse. Documents pass whose
-    strength reaches the ``quantile`` of the labelled ones, by default the
-    share of bad labels. Without both labels all strengths are equal and all
-    documents pass.
+    document meets ``pairs`` good ones and the reverse. The ``quantile`` of all documents'
+    strengths is the least that passes, by default at the share of bad labels. Without both
+    labels all strengths are equal and all documents pass.
     """
     table = labelled_texts(docs, labels, max_labelled).mapInArrow(_feature_rows("label"), "label int, features array<double>").toArrow()
     label = table["label"].to_numpy()
@@ -124,17 +123,28 @@ def fit_quality(
         curve = (ahead * (chance_lost * (1 - chance_lost))[:, None]).T @ ahead / len(ahead) + 1e-3 * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, slope)
     strength = known @ weights
-    threshold = np.quantile(strength, len(bad) / len(label) if quantile is None else quantile)
-    return QualityModel(centre, scale, weights, float(threshold), float(strength.std() / 4 + 1e-9))
+    failed = len(bad) / len(label) if quantile is None else quantile
+    return QualityModel(centre, scale, weights, float(failed), float(strength.std() / 4 + 1e-9))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id and ``score`` of each whole text; null and empty texts count as such."""
+    """doc_id and ``score`` of each whole text, from 0 to 1; ``THRESHOLD`` and more from the model's quantile up.
+
+    The quantile is taken over the strengths of all ``docs``, repeated rows included. Documents tied at it
+    fail together, but all pass if none is stronger. Null and empty texts count as texts without words.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(block.first, len(block)), "score": model.score(_features(block))})
-
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(block.first, len(block)), "strength": model.strength(_features(block))})
+
+    strengths = stored(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, strength double"))
+    mark = strengths.agg(F.percentile_approx("strength", model.quantile, 100_000)).first()[0] or 0.0
+    above = strengths.where(F.col("strength") > mark).agg(F.min("strength")).first()[0] if model.quantile else None
+    least = mark if above is None else (mark + above) / 2
+    ahead = (F.col("strength") - least) / model.spread
+    odds = (1 - THRESHOLD) / THRESHOLD
+    score = F.when(ahead >= 0, F.greatest(1 / (1 + odds * F.exp(-ahead)), F.lit(THRESHOLD))).otherwise(1 / (1 + odds * F.exp(F.least(-ahead, F.lit(500.0)))))
+    return strengths.select("doc_id", score.alias("score"))

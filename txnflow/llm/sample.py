@@ -25,8 +25,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
-    """Add up one array per partition, in a tree, so that the driver gets few."""
+def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarray], empty: np.ndarray | None = None) -> np.ndarray | None:
+    """Add up one array per partition, in a tree, so that the driver gets few; ``empty`` if there is no partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = vector(batches)
@@ -37,7 +37,7 @@ def summed(df: DataFrame, vector: Callable[[Iterator[pa.RecordBatch]], np.ndarra
         return np.frombuffer(row["sums"], kind).reshape([int(n) for n in shape.strip("(,)").split(",")])
 
     parts = df.mapInArrow(run, "kind string, sums binary").rdd.map(array)
-    return parts.treeReduce(np.add) if parts.getNumPartitions() else None
+    return parts.treeReduce(np.add) if parts.getNumPartitions() else empty
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from txnflow.llm.sample import MAX_LABELLED, labelled_texts, sigmoid, summed
 from txnflow.llm.text import FOLDED, SPACE, Block, blocks
+from txnflow.tables import stored
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
@@ -80,10 +81,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     Each n-gram that a document holds gives the feature log(p1 / p0), the
     ratio of its smoothed shares of toxic and other documents. Logistic
     regression weighs those features. Without both labels the model knows no
-    n-gram and gives everything the smoothed share of toxic labels.
+    n-gram and gives everything the smoothed share of toxic labels. N-grams that tell the classes apart
+    equally well are taken in the order of their buckets. Repeated documents count each time.
     """
-    texts = labelled_texts(docs, labels, max_labelled)
-    counts = summed(texts, _class_counts)
+    # stored, as it is read twice and has far fewer parts than all documents
+    texts = stored(labelled_texts(docs, labels, max_labelled))
+    counts = summed(texts, _class_counts, np.zeros((2, BUCKETS + 1), np.int64))
     found, sizes = counts[:, :BUCKETS] + 1.0, counts[:, BUCKETS] + 2.0
     model = ToxicityModel(np.zeros(BUCKETS), float(np.log((sizes[1] - 1) / (sizes[0] - 1))))
     if counts[:, BUCKETS].min() == 0:
@@ -124,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and ``score``, the probability that the whole text is toxic.
 
-    Null and empty texts have no n-gram and get the constant's score.
+    Null and empty texts have no n-gram and get the constant's score. Equal texts get equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
