@@ -25,7 +25,7 @@ SPACE_PASSAGES, RANK = 256, 128
 LENGTHS = (8, 16, 32, 64)
 #: Least cosine of a candidate, and least share of its weight in words that the space knows. Items with
 #: two fifths of their words replaced, the rarest ones first, still reach both.
-MIN_COSINE, MIN_KNOWN = 0.5, 0.25
+MIN_COSINE, MIN_KNOWN = 0.55, 0.25
 #: Passages that are placed in a latent space at a time.
 PIECE = 8192
 #: Share of an item's words that a document must hold in order, with its answer and without.
@@ -58,7 +58,7 @@ def document_counts(docs: DataFrame) -> np.ndarray:
 @dataclass
 class Space:
     """A latent space: the row of each word bucket in ``words`` (-1 for none), the
-    weighed words' vectors, and for each length the passages' items and vectors of length 1."""
+    weighed words' vectors with a last one of zeros, and for each length the passages' items and vectors of length 1."""
 
     place: np.ndarray
     words: np.ndarray
@@ -135,7 +135,8 @@ def _latent_space(spark, cut: Sequence[tuple[int, int, np.ndarray]], weights: np
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
     lengths, owners = np.array([n for _, n, _ in cut]), np.array([i for i, _, _ in cut])
     passages = {n: (owners[lengths == n], vectors[lengths == n].astype(np.float32)) for n in LENGTHS if (lengths == n).any()}
-    return Space(place, (space * weights[known, None]).astype(np.float32), passages)
+    words = np.vstack((space * weights[known, None], np.zeros((1, space.shape[1]))))
+    return Space(place, words.astype(np.float32), passages)
 
 
 def index_items(spark, rows: list, weights: np.ndarray, rank: int) -> Items:
@@ -170,14 +171,13 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
 def _near_passages(block: Block, hashes: np.ndarray, weights: np.ndarray, space: Space, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
     """Text, item, first and last word and cosine of passages like an item's.
 
-    A passage's vector is the difference of two running sums over the words that the space knows.
+    A passage's vector is the sum of four quarters', which it shares with the passages around it.
     """
     buckets = _buckets(hashes)
     known = space.place[buckets]
     square = weights[buckets] ** 2
     total = np.concatenate(([0], np.cumsum(square)))
     held = np.concatenate(([0], np.cumsum(np.where(known >= 0, square, 0))))
-    real = np.flatnonzero(known >= 0)
     offsets = block.word_offsets
     for length, (owners, vectors) in space.passages.items():
         step = length // 4
@@ -185,16 +185,20 @@ def _near_passages(block: Block, hashes: np.ndarray, weights: np.ndarray, space:
         rows = np.repeat(np.arange(len(block)), counts)
         first = offsets[rows] + step * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
         last = np.minimum(first + length, offsets[rows + 1])
-        begin, end = np.searchsorted(real, first), np.searchsorted(real, last)
-        likely = (end > begin) & (held[last] - held[first] >= MIN_KNOWN * (total[last] - total[first]))
+        likely = held[last] - held[first] >= np.maximum(MIN_KNOWN * (total[last] - total[first]), 1e-9)
         for start in range(0, len(rows), PIECE):
             part = start + np.flatnonzero(likely[start : start + PIECE])
             if not len(part):
                 continue
-            base = begin[part[0]]
-            sums = np.zeros((end[part].max() - base + 1, space.words.shape[1]), np.float32)
-            np.cumsum(space.words[known[real[base : base + len(sums) - 1]]], axis=0, out=sums[1:])
-            latent = sums[end[part] - base] - sums[begin[part] - base]
+            # the quarters that passages share are summed once
+            quarters = first[part, None] + step * np.arange(4)
+            starts, at = np.unique(quarters, return_inverse=True)
+            ends = offsets[np.minimum(np.searchsorted(offsets, starts, "right"), len(offsets) - 1)]
+            sums = np.zeros((len(starts), space.words.shape[1]), np.float32)
+            for k in range(step):
+                sums += space.words[np.where(starts + k < ends, known[np.minimum(starts + k, len(known) - 1)], -1)]
+            inside = (quarters < last[part, None]).astype(np.float32)
+            latent = np.einsum("pq,pqd->pd", inside, sums[at.reshape(quarters.shape)])
             latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
             cosine = latent @ vectors.T
             for w, v in zip(*np.nonzero(cosine >= min_cosine)):
