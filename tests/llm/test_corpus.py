@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -54,21 +55,52 @@ def test_repeated_windows_go(docs, bucket_rows):
     assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got) == want
 
 
-@pytest.mark.parametrize("words, share, region_rows", [(3, 0.9, 5000), (2, 0.5, 4)])
-def test_near_duplicates_are_those_of_all_pairs(docs, words, share, region_rows):
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+def _near_by_all_pairs(docs, words, share):
+    """Set size and component of each document."""
     sets = {}
-    for r in known.collect():
+    for r in docs.collect():
         w = WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), r["text"] or ""))
         sets[r["doc_id"]] = {tuple(w[k : k + words]) for k in range(len(w) - words + 1)} or ({tuple(w)} if w else set())
-    label = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b])]
+    label, old = {k: k for k in sets}, None
+    while label != old:
+        old = dict(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {k: (len(sets[k]), label[k]) for k in sets}
+
+
+@pytest.mark.parametrize("words, share, region_rows", [(3, 0.9, 5000), (2, 0.5, 4)])
+def test_near_duplicates_are_those_of_all_pairs(docs, words, share, region_rows):
+    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     got = jaccard.near_duplicates(known, words, share, region_rows).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {k: (len(sets[k]), label[k]) for k in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _near_by_all_pairs(known, words, share)
+
+
+@pytest.fixture(scope="module")
+def variants(spark):
+    """Texts of a few templates, each with some words replaced: few for most, so that they link up."""
+    chance = random.Random(9)
+    rows = []
+    for k in range(600):
+        words = [f"t{k % 3 if k % 5 else 0}w{j}" for j in range(200)]
+        for _ in range(chance.choice([1, 2, 3, 5, 9])):
+            words[chance.randrange(200)] = f"x{chance.randrange(10**6)}"
+        rows.append((k, " ".join(words)))
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+
+
+@pytest.mark.parametrize("region_rows", [60, 5000])
+def test_variants_of_a_template_are_joined_by_pivots(variants, region_rows):
+    got = jaccard.near_duplicates(variants, 3, 0.9, region_rows).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _near_by_all_pairs(variants, 3, 0.9)
+
+
+def test_large_regions_are_split_without_copies_to_every_part(variants):
+    rows = variants.selectExpr("1L AS region", "xxhash64(doc_id) AS set_id", "text")
+    split, links = jaccard._split_by_pivots(rows, 60, jaccard._set_distances(3, Fraction(9, 10)))
+    assert split.count() < 2 * rows.count() and links.count() > 0
+    assert split.groupBy("region").count().agg({"count": "max"}).first()[0] < rows.count() / 2
 
 
 def test_lines_common_at_a_host_deplete_a_document(spark):

@@ -13,11 +13,15 @@ There documents are the pivots. Each document goes to its nearest pivot's
 cell and, by the triangle inequality, to every cell that may hold a partner.
 Cells are split again until they are small, and the pairs left are compared
 on their whole sets.
+
+Regions of either step that are too large for one task are first split among
+pivots by Spark, in rounds. Whatever is linked to a pivot is settled there and
+only goes on if something that is not linked to it may be near.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -33,12 +37,15 @@ from txnflow.operators.components import connected_components
 from txnflow.operators.joins import broadcast_if_small
 from txnflow.tables import stored
 
-#: Documents of one region that are joined in one task; larger regions are joined in parts.
+#: Documents of one region that are joined in one task; larger regions are split first.
 REGION_ROWS = 5_000
 #: Cells of at most this many documents are compared pair by pair.
 LEAF = 48
 PIVOTS = 8
 
+#: Distances of the rows of a table to its first rows, which pairs are linked, and how far apart linked rows can be.
+Measure = Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray, float]]
+
 
 def _sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of the different shingles of each text, in that order.
@@ -238,6 +245,22 @@ def _candidate_links(share: Fraction):
     return run
 
 
+def _common(sets: list[np.ndarray], held: np.ndarray) -> np.ndarray:
+    """How many values of each set (none is empty) are in the sorted set ``held``."""
+    values, counts = np.concatenate(sets), np.array([len(x) for x in sets])
+    inside = held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
+    return np.add.reduceat(inside.astype(np.int64), np.cumsum(counts) - counts)
+
+
+def _split_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
+    """The set of each text."""
+    sets = []
+    for block in blocks(texts):
+        owner, values = _sets(block, size)
+        sets += np.split(values, np.searchsorted(owner, np.arange(1, len(block))))
+    return sets
+
+
 class Region:
     """Documents of one region with their whole sets; ``root`` holds the links found."""
 
@@ -267,11 +290,8 @@ class Region:
 
     def distances(self, members: np.ndarray, pivot: int) -> np.ndarray:
         """Jaccard distance of each member to a pivot."""
-        values, held = np.concatenate([self.sets[k] for k in members]), self.sets[pivot]
-        inside = held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
-        counts = self.counts[members]
-        common = np.add.reduceat(inside.astype(np.int64), np.cumsum(counts) - counts)
-        return 1 - common / (counts + len(held) - common)
+        common = _common([self.sets[k] for k in members], self.sets[pivot])
+        return 1 - common / (self.counts[members] + self.counts[pivot] - common)
 
     def join(self, members: np.ndarray) -> None:
         """Split the members among pivots' cells, or compare them if few or inseparable.
@@ -298,10 +318,7 @@ def _region_links(size: int, share: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches, ["region", "part"]):
             region, part, ids = (table[c].to_numpy() for c in ("region", "part", "set_id"))
-            sets = []
-            for block in blocks(table["text"]):
-                owner, values = _sets(block, size)
-                sets += np.split(values, np.searchsorted(owner, np.arange(1, len(block))))
+            sets = _split_sets(table["text"], size)
             new = np.flatnonzero(np.append(True, (region[1:] != region[:-1]) | (part[1:] != part[:-1])))
             for first, last in zip(new, np.append(new[1:], len(ids))):
                 joined = Region(sets[first:last], share)
@@ -314,8 +331,119 @@ def _region_links(size: int, share: Fraction):
     return run
 
 
+def _set_distances(size: int, share: Fraction) -> Measure:
+    """Jaccard distances of texts to the first ``pivots`` of them."""
+
+    def measure(table: pa.Table, pivots: int) -> tuple[np.ndarray, np.ndarray, float]:
+        sets = _split_sets(table["text"], size)
+        counts = np.array([len(x) for x in sets])
+        common = np.array([_common(sets, sets[k]) for k in range(pivots)])
+        either = counts + counts[:pivots, None] - common
+        return 1 - common / either, common * share.denominator >= share.numerator * either, float(1 - share) + 1e-9
+
+    return measure
+
+
+def _sketch_distances(share: Fraction) -> Measure:
+    """Differing bits between sketches and the first ``pivots`` of them, at the region's least width."""
+
+    def measure(table: pa.Table, pivots: int) -> tuple[np.ndarray, np.ndarray, float]:
+        sketches, counts = table["sketch"].to_pylist(), table["n_shingles"].to_numpy()
+        width = table["least_width"][0].as_py() // 8
+        bits = np.array([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), 0) for x in sketches])
+        apart = np.array([np.bitwise_count(bits ^ bits[k]).sum(1) for k in range(pivots)])
+        one, two = np.divmod(np.arange(pivots * len(bits)), len(bits))
+        near = Sketches(sketches, counts, share).near(one, two).reshape(apart.shape)
+        return apart, near, float(_limit(2 * table["most_shingles"][0].as_py(), share))
+
+    return measure
+
+
+def _cells(measure: Measure):
+    """The cells that each member of a large region goes to, with its distance to their pivots.
+
+    The pivots come first in each part. If x and y are within ``reach``, and
+    y's cell is q's, then x is at most twice that farther from q than from its own
+    nearest pivot. They need to meet only once, so x goes to earlier cells alone.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches, ["region", "part"]):
+            region, part = table["region"].to_numpy(), table["part"].to_numpy()
+            new = np.flatnonzero(np.append(True, (region[1:] != region[:-1]) | (part[1:] != part[:-1])))
+            for first, last in zip(new, np.append(new[1:], len(region))):
+                rows = table.slice(first, last - first)
+                ids, pivots = rows["set_id"].to_numpy(), int(rows["is_pivot"].to_numpy().sum())
+                apart, near, reach = measure(rows, pivots)
+                # two pivots of one crowd would only copy it, so later ones near an earlier one are left out
+                spread: list[int] = []
+                for k in range(pivots):
+                    if all(apart[j, k] > 2 * reach for j in spread):
+                        spread.append(k)
+                ids_of_cells, apart, near = ids[spread], apart[spread], near[spread]
+                home = apart.argmin(0)
+                inside = (apart <= apart.min(0) + 2 * reach) & (np.arange(len(spread))[:, None] <= home)
+                inside[:, :pivots] = False  # pivots are members, too, and come as such in one part
+                cell, member = np.nonzero(inside)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "region": np.full(len(cell), region[first]),
+                        "cell": mixed(ids_of_cells[cell].view(np.uint64) ^ mixed(region[first : first + 1].view(np.uint64))).view(np.int64),
+                        "set_id": ids[member],
+                        "pivot": ids_of_cells[cell],
+                        "apart": apart[cell, member].astype(float),
+                        "near": near[cell, member],
+                        "reach": np.full(len(cell), reach),
+                    }
+                )
+
+    return run
+
+
+def _split_by_pivots(rows: DataFrame, region_rows: int, measure: Measure) -> tuple[DataFrame, DataFrame]:
+    """Split the regions over ``region_rows`` of rows (region, set_id, ...) among pivots.
+
+    Returns the rows with their new regions, and the links (a, b) found on the way.
+    What is linked to a cell's pivot is connected through it. It stays in the cell only
+    if it is far enough from the pivot to be near something that has no such link. A region
+    stays whole if its cells would leave more than half of its pairs.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    links = spark.createDataFrame([], "a long, b long")
+    extra = [F.min(F.length("sketch")).alias("least_width"), F.max("n_shingles").alias("most_shingles")] if "sketch" in columns else []
+    whole, turn = [], 0
+    while True:
+        sizes = stored(rows.groupBy("region").agg(F.count("*").alias("n"), *extra).where(F.col("n") > region_rows))
+        if sizes.isEmpty():
+            break
+        turn += 1
+        whole.append(rows.join(broadcast_if_small(sizes.select("region")), "region", "left_anti").select(columns))
+        large = stored(rows.join(broadcast_if_small(sizes), "region"))
+        parts = F.ceil(F.col("n") / region_rows).cast("int")
+        # the ids are hashes: the least of each slot are a random choice, another one each turn
+        code = F.col("set_id").bitwiseXOR(F.xxhash64(F.lit(turn)))
+        chosen = large.groupBy("region", F.pmod("set_id", F.lit(PIVOTS)).alias("slot")).agg(F.min(code).alias("code"))
+        chosen = stored(chosen.select("region", F.col("code").bitwiseXOR(F.xxhash64(F.lit(turn))).alias("set_id")))
+        pivots = large.join(broadcast_if_small(chosen), ["region", "set_id"]).withColumn("is_pivot", F.lit(True))
+        pivots = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        members = large.withColumn("is_pivot", F.lit(False)).withColumn("part", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
+        dealt = pivots.unionByName(members).repartition("region", "part").sortWithinPartitions("region", "part", F.desc("is_pivot"), "set_id")
+        cells = stored(dealt.mapInArrow(_cells(measure), "region long, cell long, set_id long, pivot long, apart double, near boolean, reach double"))
+        links = links.union(cells.where("near AND set_id != pivot").select("set_id", "pivot"))
+        edges = stored(cells.where("NOT near").groupBy("cell").agg(F.min("apart").alias("edge")))
+        left = stored(cells.join(broadcast_if_small(edges), "cell").where("NOT near OR apart >= edge - reach").select("region", "cell", "set_id"))
+        pairs = left.groupBy("region", "cell").agg(F.count("*").cast("double").alias("n")).groupBy("region").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+        kept_whole = stored(pairs.join(sizes, "region").where("pairs > 0.5 * n * n").select("region"))
+        whole.append(large.join(broadcast_if_small(kept_whole), "region", "left_semi").select(columns))
+        split = left.join(broadcast_if_small(kept_whole), "region", "left_anti").join(large, ["region", "set_id"])
+        rows = stored(split.withColumn("region", F.col("cell")).select(columns))
+    for part in whole:
+        rows = rows.unionByName(part)
+    return rows, links
+
+
 def _in_parts(rows: DataFrame, region_rows: int) -> DataFrame:
-    """Deal rows (region, set_id, ...) to tasks, large regions in parts.
+    """Deal rows (region, set_id, ...) to tasks, regions that pivots cannot split in parts.
 
     A region over ``region_rows`` is cut into blocks, and each two blocks meet
     in a part of their own, so that every pair of rows meets somewhere.
@@ -370,15 +498,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, region_
 
     members = stored(_shared_parts(full.select("set_id", F.explode("parts").alias("region"))))
     sets = full.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    regions = _in_parts(members.join(sets, "set_id"), region_rows)
-    regions = connected_components(regions.mapInArrow(_candidate_links(exact), "a long, b long"))
+    regions, settled = _split_by_pivots(members.join(sets, "set_id"), region_rows, _sketch_distances(exact))
+    candidates = _in_parts(regions, region_rows).mapInArrow(_candidate_links(exact), "a long, b long")
+    regions = connected_components(candidates.union(settled))
     regions = stored(regions.select(F.col("node").alias("set_id"), F.col("label").alias("region")))
 
     one_each = full.join(regions, "set_id").groupBy("set_id", "region").agg(F.min("key").alias("key"))
     wanted = broadcast_if_small(stored(one_each))
     near = stored(texts.select("key", "text").join(wanted, "key").dropDuplicates(["set_id"]).select("region", "set_id", "text"))
+    near, settled = _split_by_pivots(near, region_rows, _set_distances(words, exact))
     links = _in_parts(near, region_rows).mapInArrow(_region_links(words, exact), "a long, b long")
-    labels = stored(connected_components(links))
+    labels = stored(connected_components(links.union(settled)))
 
     named = full.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(labels, F.col("set_id") == F.col("node"), "left")
     named = stored(named.select("set_id", F.coalesce("label", "set_id").alias("label"), "least"))
