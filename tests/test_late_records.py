@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.streams import BASE, Topic, message
 from txnflow.operators.fx import bank_totals_eur
-from txnflow.operators.records import watermark_drop_report
+from txnflow.operators.parsing import parse_transactions
 from txnflow.functions.time import utc_date, utc_hour_of_day
-from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA, RECORD_SCHEMA
+from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA, RECORD_ID, RECORD_SCHEMA
 from txnflow.sources.topic import read_records_stream
 from txnflow.sources.warehouse import FactWarehouse, JdbcFactWarehouse
-from txnflow.streaming import jobs, serve
+from txnflow.streaming import jobs, late, serve
 from txnflow.tables import table_path
 
 
@@ -45,28 +45,33 @@ def test_old_files_count_in_running_totals(spark, scratch):
     assert {r["transfers_in"] + r["transfers_out"] for r in jobs.current_totals(spark, f"{scratch}/log").collect()} == {15}
 
 
-def test_drop_report_is_what_the_stream_drops(spark, scratch):
-    """One file per broker hour: 01:40 comes two batches after 04:10 and is dropped, 00:30 comes one after."""
+def test_late_transfers_are_those_missing_from_the_hourly_counts(spark, scratch):
+    """One file per micro-batch: 01:40 comes two after 04:10 and is dropped, 00:30 comes one after."""
     topic = Topic(spark, f"{scratch}/topic")
     arrivals = [["01:10"], ["04:10"], ["00:30", "02:20"], ["01:40", "03:30"], ["07:00"]]
-    rows = [(hour, t) for hour, times in enumerate(arrivals) for t in times]
     for times in arrivals:
         topic.drop([message(f"2026/02/02 {t}") for t in times])
-
-    def report(rows):
-        typed = [(0, k, BASE + dt.timedelta(hours=h), BASE.replace(hour=int(t[:2]), minute=int(t[3:])), 1, "a", 2, "b") for k, (h, t) in enumerate(rows)]
-        fields = "partition int, offset long, broker_time timestamp, Timestamp timestamp, From_Bank int, From_Account string, To_Bank int, To_Account string"
-        return {rows[r["offset"]] for r in watermark_drop_report(spark.createDataFrame(typed, fields)).collect()}
-
-    dropped = report(rows)
-    stream = read_records_stream(spark, topic.path, max_files_per_trigger=1)
-    jobs.start_hourly_counts(stream, f"{scratch}/out", f"{scratch}/ck", partitions=2).awaitTermination()
+    stream = lambda: read_records_stream(spark, topic.path, max_files_per_trigger=1)
+    late.start_admitted(stream(), f"{scratch}/admitted", f"{scratch}/ck1", partitions=2).awaitTermination()
+    records = spark.read.schema(RECORD_SCHEMA).parquet(topic.path).withColumnRenamed("timestamp", "broker_time")
+    typed = parse_transactions(records, keep=(*RECORD_ID, "broker_time"))
+    dropped = [f"{r['Timestamp']:%H:%M}" for r in late.late_transfers(typed, spark.read.parquet(f"{scratch}/admitted")).collect()]
+    jobs.start_hourly_counts(stream(), f"{scratch}/out", f"{scratch}/ck2", partitions=2).awaitTermination()
     kept = spark.read.parquet(f"{scratch}/out").groupBy(F.hour("window_start").alias("h")).agg(F.sum("count").alias("n")).collect()
-    sent = Counter(int(t[:2]) for h, t in rows if (h, t) not in dropped and t < "06")
-    assert dropped == {(3, "01:40")} and {r["h"]: r["n"] for r in kept} == sent
-    # hour 5 is idle: Spark's empty batch there makes 07:00 count for hour 6
-    assert report([*rows, (6, "05:10")]) == dropped | {(6, "05:10")}
-    assert report([*rows, (5, "05:10")]) == dropped
+    sent = Counter(int(t[:2]) for times in arrivals for t in times if t not in dropped and t < "06")
+    assert dropped == ["01:40"] and {r["h"]: r["n"] for r in kept} == sent
+
+
+def test_a_replay_takes_days_in_order(spark, scratch):
+    rows = [(0, k, BASE + dt.timedelta(days=day), 0, "t", None, bytearray(message(f"2026/02/0{2 + day} 10:05"))) for k, day in enumerate([3, 0, 1, 2, 0, 3])]
+    # two days after its hour, when the stream has seen two later days
+    rows.append((0, 9, BASE + dt.timedelta(days=3), 0, "t", None, bytearray(message("2026/02/02 10:05"))))
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    stream = late.replay_by_day(records, scratch, 1)
+    late.start_admitted(stream, f"{scratch}/admitted", f"{scratch}/ck", partitions=2).awaitTermination()
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/admitted").collect()) == [0, 1, 2, 3, 4, 5]
+    late.start_admitted(late.replay_by_day(records.limit(0), f"{scratch}/none", 1), f"{scratch}/out", f"{scratch}/ck2", partitions=2).awaitTermination()
+    assert spark.read.schema("offset long").parquet(f"{scratch}/out").isEmpty()
 
 
 def test_calendar_fields_are_utc_in_any_session(spark):

@@ -12,14 +12,15 @@ from txnflow.operators import records as rec
 from txnflow.operators import totals as tot
 from txnflow.operators import windows as win
 from txnflow.operators.ordering import sort_by_event_time, with_positions
-from txnflow.operators.parsing import parse_records_once, type_lines
+from txnflow.operators.parsing import parse_records_once, parse_transactions, type_lines
 from txnflow.plans.batch import transfers
-from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, TYPED_FIELDS
+from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_ID, RECORD_SCHEMA, TYPED_FIELDS
 from txnflow.sources import lake, totals_store
 from txnflow.sources.csv import write_transfer_csv
 from txnflow.sources.star import StarSchema
 from txnflow.sources.topic import dedupe_records, line_messages, write_records
 from txnflow.sources.warehouse import FactWarehouse
+from txnflow.streaming import late
 from txnflow.tables import (
     FACT_BATCHES,
     TRANSFER_LINES,
@@ -88,11 +89,19 @@ def ingest_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return rec.ingest_lag_by_hour(parse_records_once(recs, keep=("broker_time",)))
 
 
-def watermark_drop_report(spark: SparkSession, root: str) -> DataFrame:
-    """Transfers an hourly stream with a one-hour watermark drops as late,
-    for the topic replayed in arrival order with hourly micro-batches."""
-    recs = records(spark, root).withColumnRenamed("timestamp", "broker_time")
-    return rec.watermark_drop_report(parse_records_once(recs, keep=("partition", "offset", "broker_time")))
+def watermark_drop_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Transfers that the hourly stream drops as late when it runs once for each broker day.
+
+    The topic is replayed through the stream day by day, and what its windows
+    did not take in is reported.
+    """
+    out = out or work_dir(spark, "late-transfers")
+    cores = spark.sparkContext.defaultParallelism
+    recs = dedupe_records(records(spark, root))
+    stream = late.replay_by_day(recs, out, cores)
+    late.start_admitted(stream, f"{out}/admitted", f"{out}/checkpoint", partitions=cores).awaitTermination()
+    typed = parse_transactions(recs.withColumnRenamed("timestamp", "broker_time"), keep=(*RECORD_ID, "broker_time"))
+    return late.late_transfers(typed, spark.read.schema(typed.select(*RECORD_ID).schema).parquet(f"{out}/admitted"))
 
 
 # --------------------------------------------------------------- CSV drops
