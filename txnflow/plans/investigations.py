@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnflow.operators import alert_queue, chains, exposure, history, risk
+from txnflow.operators import alert_queue, backtest, chains, exposure, history, money_trace, network, risk
 from txnflow.plans.batch import rates, transfers
+from txnflow.tables import work_dir
 
 
 def transfer_history_features(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +42,21 @@ def daily_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
 def structured_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments just below the reporting limit whose payer makes another one within a day."""
     return exposure.structured_payments(transfers(spark, root), rates(spark, root))
+
+
+def laundered_money_trace(spark: SparkSession, root: str) -> DataFrame:
+    """How much of what each account received stems from transfers labelled as laundering."""
+    return money_trace.trace_laundered_money(transfers(spark, root), rates(spark, root))
+
+
+def laundering_graph_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the transfer network as node and edge tables for graph learning; returns the edges."""
+    out = out or work_dir(spark, "network")
+    network.write_network(transfers(spark, root), out)
+    return spark.read.parquet(f"{out}/edges")
+
+
+def detection_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What each laundering rule flags, how often it is right, and what only it finds."""
+    lake = transfers(spark, root)
+    return backtest.compare_rules(lake, backtest.flagged_transfers(lake, rates(spark, root)))

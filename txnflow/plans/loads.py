@@ -16,6 +16,7 @@ from txnflow.operators.parsing import parse_records_once, parse_transactions, ty
 from txnflow.plans.batch import transfers
 from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_ID, RECORD_SCHEMA, TYPED_FIELDS
 from txnflow.sources import lake, totals_store
+from txnflow.sources.bank_reports import BankReports
 from txnflow.sources.csv import write_transfer_csv
 from txnflow.sources.star import StarSchema
 from txnflow.sources.topic import dedupe_records, line_messages, write_records
@@ -212,3 +213,10 @@ def load_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
     star = StarSchema(spark, out or work_dir(spark, "star"))
     star.load(transfers(spark, root), load=1)
     return star.account_activity()
+
+
+def bank_report_revisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each bank's daily totals, from the topic; returns the stored versions."""
+    reports = BankReports(spark, out or work_dir(spark, "bank-reports"))
+    reports.load(records(spark, root), load=1)
+    return reports.versions()
