@@ -36,7 +36,8 @@ class BankReports:
 
     def versions(self) -> DataFrame:
         """Totals of each bank and UTC day as they were known from one date until the next."""
-        return self._read("versions", VERSIONS)
+        # the folders' column would come last
+        return self._read("versions", VERSIONS).select("bank", "day", "known_from", "known_to", *SUMS)
 
     def load(self, records: DataFrame, load: int) -> None:
         """Add topic records; those that an earlier load held are left out.
