@@ -53,6 +53,18 @@ def test_alerts_in_any_order_and_across_restarts(spark, scratch):
     assert got == Counter((r[8], r[10]) for r in _pairs(made)) and len(got) > 20
 
 
+def test_alerts_hold_no_transfers_in_memory(spark, scratch):
+    """Earlier transfers are a table, also after a micro-batch without any transfer."""
+    topic = Topic(spark, f"{scratch}/topic")
+    for values in ([message("2026/02/02 01:00", "1", "a", "1", "b")], [b"no transfer"], [message("2026/02/02 02:00", "1", "b", "1", "c")]):
+        topic.drop(values)
+    stream = read_records_stream(spark, topic.path, max_files_per_trigger=1)
+    query = start_pass_through_alerts(stream, f"{scratch}/alerts", f"{scratch}/ck", partitions=2)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3 and not any(p["stateOperators"] for p in query.recentProgress)
+    assert [(r["in_offset"], r["out_offset"]) for r in spark.read.parquet(f"{scratch}/alerts").collect()] == [(0, 2)]
+
+
 def test_feed_publishes_each_line_once(spark, odd, scratch):
     lines = read_table(spark, odd, "transfer_lines", LINE_SCHEMA)
     for part in (lines.limit(300), lines.limit(50), None):
