@@ -8,7 +8,7 @@ from tests.compare import spark_rows
 from txnflow.operators import totals as tot
 from txnflow.operators.ordering import sort_by_event_time, with_positions
 from txnflow.operators.parsing import parse_transactions, type_lines
-from txnflow.schema import LINE_SCHEMA, RECORD_SCHEMA, TYPED_FIELDS, TYPED_SCHEMA
+from txnflow.schema import FACT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, TYPED_FIELDS, TYPED_SCHEMA
 from txnflow.sources import lake, totals_store
 from txnflow.sources.csv import read_transfer_csv, write_transfer_csv
 from txnflow.sources.topic import line_messages
@@ -108,6 +108,25 @@ def test_warehouse_load_replaces_batches(spark, scratch):
     assert wh.max_batch_id() == 3
 
 
+def _facts(spark, batches, rows=400):
+    """Made-up fact rows, dealt over four tasks."""
+    value = {"window_start": "timestamp '2026-02-02'", "window_end": "timestamp '2026-02-02'", "batch_id": f"id % {batches}"}
+    return spark.range(0, rows, 1, 4).selectExpr(*[f"cast({value.get(f.name, 'id')} as {f.dataType.simpleString()}) as {f.name}" for f in FACT_SCHEMA.fields])
+
+
+def _files(path):
+    return [f for _, _, files in os.walk(path) for f in files if f.endswith(".parquet")]
+
+
+def test_files_follow_rows_not_batches(spark, scratch):
+    wh = FactWarehouse(spark, f"{scratch}/wh")
+    wh.load(_facts(spark, 200))
+    assert len(_files(scratch)) <= 4 and wh.read().count() == 400
+    FactWarehouse(spark, f"{scratch}/wh").load(_facts(spark, 100, 100))
+    got = {r["batch_id"]: r["count"] for r in wh.read().groupBy("batch_id").count().collect()}
+    assert got == {b: 1 if b < 100 else 2 for b in range(200)}
+
+
 def test_record_schema_matches_table(spark, odd):
     assert spark.read.parquet(f"{odd}/transfer_messages.parquet").schema.simpleString() == RECORD_SCHEMA.simpleString()
 

@@ -5,8 +5,8 @@ or repeat, so an upsert on them is unsafe.  The load instead replaces every
 row of the batch's ``batch_id``: delete, then append.
 
 :class:`FactWarehouse` keeps the table as Parquet.  Whatever was stored at once is one
-plain folder; batches loaded since have a folder each, which a retried batch
-overwrites, and hide earlier rows of their ids.  :class:`JdbcFactWarehouse` does the same
+plain folder; each load since has a folder, however many batches it brought, and hides
+earlier rows of their ids.  :class:`JdbcFactWarehouse` does the same
 against a database table over JDBC.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnflow.operators.joins import broadcast_if_small
 from txnflow.schema import FACT_COLUMNS, FACT_SCHEMA
@@ -21,49 +22,63 @@ from txnflow.tables import has_data
 
 
 class FactWarehouse:
-    """Fact table stored as Parquet: ``stored`` rows, and ``batches`` loaded since."""
+    """Fact table stored as Parquet: ``stored`` rows, and ``loads`` since."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._next: int | None = None
 
     def replace_all(self, facts: DataFrame) -> None:
-        """Write the whole table at once, into a warehouse without batches.
+        """Write the whole table at once, into a warehouse without loads.
 
-        Files then follow the rows' number, not that of the batches. To merge the batches of a warehouse
+        Files then follow the rows' number, not that of the loads. To merge the loads of a warehouse
         that has many, write what it holds to a new one: ``FactWarehouse(spark, new).replace_all(old.read())``.
         """
-        if has_data(self.spark, f"{self.path}/batches"):
+        if has_data(self.spark, f"{self.path}/loads"):
             raise ValueError("the warehouse holds batches; write the table to a new folder")
         facts.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/stored")
 
     def load(self, facts: DataFrame) -> None:
-        """Replace all rows of every ``batch_id`` present in ``facts``."""
-        # Rows of a batch go together, but adaptive execution splits a large batch
-        # over several tasks (a backfill is one batch) and merges small ones.
-        out = facts.select(*FACT_COLUMNS).hint("rebalance", "batch_id")
-        out.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/batches")
+        """Replace all rows of every ``batch_id`` present in ``facts``.
 
-    def _part(self, name: str) -> DataFrame:
+        Each call takes the next number, also after one that failed.
+        """
+        if self._next is None:
+            last = self._loads().agg(F.max("load")).first()[0]
+            self._next = 0 if last is None else last + 1
+        number, self._next = self._next, self._next + 1
+        facts.select(*FACT_COLUMNS).write.mode("append").parquet(f"{self.path}/loads/load={number}")
+
+    def _part(self, name: str, schema: StructType = FACT_SCHEMA) -> DataFrame:
         path = f"{self.path}/{name}"
         if not has_data(self.spark, path):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def _loads(self) -> DataFrame:
+        return self._part("loads", StructType([*FACT_SCHEMA.fields, StructField("load", LongType())]))
+
+    def _last_loads(self) -> DataFrame:
+        """The last load of each batch: one row for each batch."""
+        return self._loads().groupBy(F.col("batch_id").alias("_batch")).agg(F.max("load").alias("_last"))
 
     def batches(self) -> DataFrame:
         """Rows of the batches loaded since the table was stored."""
-        return self._part("batches")
+        loads = self._loads()
+        if loads.select("load").distinct().count() < 2:
+            return loads.select(*FACT_COLUMNS)
+        last = broadcast_if_small(self._last_loads())
+        return loads.join(last, (F.col("batch_id") == F.col("_batch")) & (F.col("load") == F.col("_last")), "left_semi").select(*FACT_COLUMNS)
 
     def read(self) -> DataFrame:
-        batches = self.batches()
-        # read from the folders' names alone
-        loaded = broadcast_if_small(batches.select(F.col("batch_id").alias("_loaded")).distinct())
+        loaded = broadcast_if_small(self._last_loads())
         old = self._part("stored")
-        return old.join(loaded, old["batch_id"] == loaded["_loaded"], "left_anti").union(batches)
+        return old.join(loaded, old["batch_id"] == loaded["_batch"], "left_anti").union(self.batches())
 
     def max_batch_id(self) -> int | None:
         """Largest stored ``batch_id``."""
-        return self._part("stored").select("batch_id").union(self.batches().select("batch_id")).agg(F.max("batch_id")).first()[0]
+        return self._part("stored").select("batch_id").union(self._loads().select("batch_id")).agg(F.max("batch_id")).first()[0]
 
 
 class JdbcFactWarehouse:
