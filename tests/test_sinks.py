@@ -127,6 +127,11 @@ def test_files_follow_rows_not_batches(spark, scratch):
     assert got == {b: 1 if b < 100 else 2 for b in range(200)}
 
 
+def test_one_batch_is_written_by_several_tasks(spark, scratch):
+    FactWarehouse(spark, f"{scratch}/wh").load(_facts(spark, 1))
+    assert len(_files(scratch)) == 4
+
+
 def test_record_schema_matches_table(spark, odd):
     assert spark.read.parquet(f"{odd}/transfer_messages.parquet").schema.simpleString() == RECORD_SCHEMA.simpleString()
 
