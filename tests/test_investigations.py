@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -158,3 +159,17 @@ def test_euro_values_by_hand(spark, odd):
     assert {tuple(r[:2]): tuple(r[2:]) for r in got} == {k: (*shares(v["paid"]), *shares(v["received"])) for k, v in profile.items()}
     again = [v.quantize(cents, ROUND_HALF_UP) for x in near.values() for k, (t, v) in enumerate(x) if any(abs(t - s) <= dt.timedelta(days=1) for j, (s, _) in enumerate(x) if j != k)]
     assert sorted(r["value_eur"] for r in investigations.structured_payments(spark, odd).collect()) == sorted(again)
+
+
+def test_risk_rounds_leave_links_in_place(spark, monkeypatch):
+    """Where risks are too many to broadcast, a round moves them and not the links."""
+    rows = [(None, 1, f"{i % 7}", 1, f"{i % 5 + 3}", None, None, None, None, None, i % 3 == 0) for i in range(60)]
+    plans, save = [], risk.stored
+    monkeypatch.setattr(risk, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert risk.spread_risk(spark.createDataFrame(rows, TYPED_SCHEMA), rounds=2).count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plans[-1] and not re.search(r"hashpartitioning\(source#\w+, \d+\), ENSURE_REQUIREMENTS", plans[-1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ def spread_risk(transfers: DataFrame, rounds: int = 10, own_share: float = 0.15)
     the mean risk of the other accounts of its transfers, one for each transfer.
 
     Transfers between two accounts are first summed into one link, which weighs its
-    share of the account's transfers. A round is then a join with one risk per account
-    and a sum, both of which Spark splits for hubs.
+    share of the account's transfers. The links are dealt by their source once and stay
+    there; a round moves one risk per account to them, and the sums back.
     """
     rows = transfer_edges(transfers).where(~is_self())
     side = lambda name: F.struct(F.col(f"{name}_Bank").alias("bank"), F.col(f"{name}_Account").alias("account"))
@@ -31,12 +32,14 @@ def spread_risk(transfers: DataFrame, rounds: int = 10, own_share: float = 0.15)
     to = accounts.select(F.col("id").alias("to"), F.col("account").alias("a"), "transfers")
     source = accounts.select(F.col("id").alias("source"), F.col("account").alias("b"))
     weight = (F.sum("n") / F.first("transfers")).alias("weight")
-    links = stored(both.join(to, "a").join(source, "b").groupBy("to", "source").agg(weight))
+    parts = int(transfers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = stored(both.join(to, "a").join(source, "b").groupBy("to", "source").agg(weight)).repartition(parts, "source").persist(StorageLevel.DISK_ONLY)
     risk = accounts.select("id", F.col("own_risk").alias("risk"))
     for _ in range(rounds):
         given = links.join(risk, links["source"] == risk["id"]).groupBy("to").agg(F.sum(F.col("weight") * F.col("risk")).alias("given"))
         new = own_share * F.col("own_risk") + (1 - own_share) * F.col("given")
         risk = stored(accounts.join(given, accounts["id"] == given["to"]).select("id", F.least(new, F.lit(1.0)).alias("risk")))
+    links.unpersist()
     return accounts.join(risk, "id").select("account.*", "transfers", "own_risk", "risk")
 
 
