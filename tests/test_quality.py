@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from txnflow.operators.quality import batch_report, validate_batch
+from pyspark.sql import functions as F
+
+from txnflow.operators.quality import apply_flags, batch_report, prepare_fact_batch, validate_batch
 from txnflow.schema import FACT_SCHEMA
 
 W0 = dt.datetime(2026, 2, 2, 0, 0)
@@ -67,3 +69,16 @@ def test_report(spark):
     assert rep[(2, "min_between", "count")]["observed_value"] is None
     assert rep[(2, "not_null", "count")]["unexpected_count"] == 1
     assert rep[(2, "not_null", "soundness")]["success"] is True
+
+
+def test_one_batch_is_flagged_where_its_rows_are(spark):
+    """However large a batch and its verdict look to Spark, no task gets all of its rows."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for count in (0, 1):
+            batch = prepare_fact_batch(fact(spark, [base(1, count=count)] * 40).repartition(4))
+            tasks = apply_flags(batch).groupBy(F.spark_partition_id(), "soundness").count().collect()
+            assert len(tasks) == 4 and {r["soundness"] for r in tasks} == {count}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

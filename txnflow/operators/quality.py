@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.parse import blank_to_null
+from txnflow.operators.joins import broadcast_if_small
 from txnflow.schema import FACT_COLUMNS, FACT_KEYS
 
 
@@ -146,9 +147,8 @@ def apply_flags(batch: DataFrame, rules: tuple = FACT_RULES, batch_col: str = "b
     """Set ``soundness`` to 0 on rows that fail a row rule, and on every row of
     a batch that fails a batch rule.
 
-    The batch verdicts are one small row per batch, joined back on the batch
-    id (Spark broadcasts them when small), so a large batch never has to fit
-    in one task.
+    The batches that fail are broadcast (behind a row-count check, which reads
+    ``batch`` once), so the rows of a large batch stay in the tasks that hold them.
     """
     row_flags = [f for f in (r.row_flag() for r in rules) if f is not None]
     batch_rules = [(i, r) for i, r in enumerate(rules) if r.row_flag() is None]
@@ -161,12 +161,11 @@ def apply_flags(batch: DataFrame, rules: tuple = FACT_RULES, batch_col: str = "b
         ok = F.lit(True)
         for i, r in batch_rules:
             ok = ok & r.result(f"r{i}").getField("success")
-        verdicts = verdicts.select(F.col(batch_col).alias("_bid"), ok.alias("_batch_ok"))
-        flagged = flagged.join(verdicts, flagged[batch_col].eqNullSafe(verdicts["_bid"]), "left")
-    bad_row = F.lit(False)
+        failed = broadcast_if_small(verdicts.where(~ok).select(F.col(batch_col).alias("_bid"), F.lit(True).alias("_batch_failed")))
+        flagged = flagged.join(failed, flagged[batch_col].eqNullSafe(failed["_bid"]), "left")
+    bad = F.coalesce(F.col("_batch_failed"), F.lit(False)) if batch_rules else F.lit(False)
     for f in row_flags:
-        bad_row = bad_row | f
-    bad = bad_row | (~F.coalesce(F.col("_batch_ok"), F.lit(True)) if batch_rules else F.lit(False))
+        bad = bad | f
     out = flagged.withColumn("soundness", F.when(bad, F.lit(0)).otherwise(F.col("soundness")).cast("int"))
     return out.select(*batch.columns)
 
